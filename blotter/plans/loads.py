@@ -15,7 +15,7 @@ from blotter.operators.conform import spec_from_docs, type_records
 from blotter.operators.enrich import lookup_left_join, newest_first, preview, top_newest
 from blotter.operators.layout import DEFAULT_ROWS_PER_FILE, compact_table, write_clustered
 from blotter.schema import OFFENSE_CODE_COLUMNS
-from blotter.sources.catalog import StagedWrite, save_table, scan_table
+from blotter.sources.catalog import StagedWrite, scan_table
 from blotter.sources.code_csv import file_checks, read_code_file
 from blotter.sources.inputs import fresh_dir, read_input, session_time_zone
 from blotter.sources.json_pages import land_raw_pages as land_pages
@@ -153,7 +153,7 @@ def compact_bronze(spark: SparkSession, source_dir: str, database: str | None =
     """Write bronze incidents as many small files, then compact the table in place."""
     typed = typed_incidents(spark, source_dir)
     with StagedWrite(spark, database) as staged:
-        staged.stage(INCIDENT_TABLE, lambda name: save_table(typed.repartition(small_files), name))
+        staged.stage(INCIDENT_TABLE, typed.repartition(small_files))
     kwargs = {"target_file_bytes": target_file_bytes} if target_file_bytes else {}
     compact_table(spark, INCIDENT_TABLE, database, **kwargs)
     return scan_table(spark, INCIDENT_TABLE, database)
@@ -169,8 +169,8 @@ def zorder_bronze(spark: SparkSession, source_dir: str, database: str | None = N
     typed = typed_incidents(spark, source_dir)
     codes = offense_codes(spark, source_dir)
     with StagedWrite(spark, database) as staged:
-        staged.stage(INCIDENT_TABLE, lambda name: save_table(typed, name))
-        staged.stage(CODE_TABLE, lambda name: save_table(codes, name))
+        staged.stage(INCIDENT_TABLE, typed)
+        staged.stage(CODE_TABLE, codes)
     current_incidents = scan_table(spark, INCIDENT_TABLE, database)
     current_codes = scan_table(spark, CODE_TABLE, database)
     with StagedWrite(spark, database) as staged:

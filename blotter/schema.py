@@ -81,3 +81,16 @@ class ColumnSpec:
 
 def default_spec(columns: tuple[tuple[str, str], ...] = BRONZE_INCIDENT_COLUMNS) -> list[ColumnSpec]:
     return [ColumnSpec(name, data_type) for name, data_type in columns]
+
+# A landed incident row: the raw record plus the fetch run, page and time it
+# landed with.
+LANDED_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("incident_report_number", T.StringType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("page_offset", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+    + [T.StructField(name, T.StringType()) for name in RECORD_FIELDS if name != "incident_report_number"]
+    + [T.StructField("location", LOCATION_TYPE)]
+)

@@ -5,16 +5,27 @@ table when the job fails half way. Every replacement here is staged: the new
 rows go to a staging table first, and only when all writes of a job have
 succeeded are the staging tables renamed into place. A failed job leaves the
 previous tables untouched and drops its own staging tables.
+
+Each table version lives in its own new folder below the warehouse, so a
+rename only changes the catalog entry and never collides with folders of
+earlier versions. When a version this process wrote is replaced, its folder
+is removed; folders of versions written by other runs are left alone.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.fs import filesystem
+
+_WRITTEN_HERE: set[str] = set()
+
 
 def qualified(name: str, database: str | None = None) -> str:
     return f"{database}.{name}" if database else name
@@ -26,7 +37,7 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(qualified(name, database))
 
 
 def ensure_database(spark: SparkSession, database: str | None) -> None:
@@ -34,6 +45,58 @@ def ensure_database(spark: SparkSession, database: str | None) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def _normal(path: str) -> str:
+    p = path.rstrip("/")
+    if p.startswith("file:///"):
+        return p[len("file://"):]
+    if p.startswith("file:/"):
+        return p[len("file:"):]
+    return p
+
+
+def new_version_path(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """A fresh folder for one version of a table, below the warehouse."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root}/table_versions/{database or 'default'}/{table}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def save_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
+               max_records_per_file: int | None = None) -> None:
+    """Write ``df`` as a new Parquet catalog table stored at ``path``."""
+    writer = df.write.format("parquet").mode("errorifexists").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.saveAsTable(name)
+    _WRITTEN_HERE.add(_normal(path))
+
+
+def create_table(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    """Create a table in a fresh folder of its own."""
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    save_table(df, qualified(table, database), new_version_path(spark, table, database), partition_by)
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    """Drop a table; remove its folder only when this process wrote it."""
+    location = table_location(spark, name) if spark.catalog.tableExists(name) else None
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if location and _normal(location) in _WRITTEN_HERE:
+        fs, path = filesystem(location)
+        fs.delete_dir(path)
+        _WRITTEN_HERE.discard(_normal(location))
+
+
 @dataclass
 class StagedWrite:
     """A group of table replacements that commit together or not at all."""
@@ -42,14 +105,16 @@ class StagedWrite:
     database: str | None = None
     _staged: list[tuple[str, str]] = field(default_factory=list)
 
-    def stage(self, target: str, write: Callable[[str], None]) -> str:
-        """Run ``write(staging_name)``; the staging table replaces ``target`` on commit."""
+    def stage(self, target: str, df: DataFrame, partition_by: Sequence[str] = (),
+              max_records_per_file: int | None = None) -> str:
+        """Write ``df`` to a staging table that replaces ``target`` on commit."""
         ensure_database(self.spark, self.database)
         staging = qualified(f"{target}__staging_{uuid.uuid4().hex[:12]}", self.database)
+        path = new_version_path(self.spark, target, self.database)
         try:
-            write(staging)
+            save_table(df, staging, path, partition_by, max_records_per_file)
         except BaseException:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            _drop(self.spark, staging)
             raise
         self._staged.append((staging, qualified(target, self.database)))
         return staging
@@ -65,11 +130,11 @@ class StagedWrite:
             self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
         self._staged.clear()
         for old in retired:
-            self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+            _drop(self.spark, old)
 
     def abort(self) -> None:
         for staging, _ in self._staged:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            _drop(self.spark, staging)
         self._staged.clear()
 
     def __enter__(self) -> StagedWrite:
@@ -82,30 +147,44 @@ class StagedWrite:
             self.abort()
 
 
-def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
-    """Write ``df`` as a new Parquet catalog table."""
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.saveAsTable(name)
-
-
-def overwrite_table(
-    df: DataFrame,
-    name: str,
-    database: str | None = None,
-    partition_by: Sequence[str] = (),
-    max_records_per_file: int | None = None,
-) -> DataFrame:
+def overwrite_table(df: DataFrame, name: str, database: str | None = None, partition_by: Sequence[str] = (),
+                    max_records_per_file: int | None = None) -> DataFrame:
     """Replace a table's rows and schema; the old table survives a failed write."""
     spark = df.sparkSession
     with StagedWrite(spark, database) as staged:
-        staged.stage(name, lambda staging: save_table(df, staging, partition_by, max_records_per_file))
+        staged.stage(name, df, partition_by, max_records_per_file)
     return scan_table(spark, name, database)
 
 
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session option for the duration of a block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def overwrite_partitions(df: DataFrame, table: str, partition_by: str, database: str | None = None) -> None:
+    """Write ``df`` into ``table``, replacing only the partitions it holds.
+
+    Writing the same partitions again gives the same table, which makes a
+    load repeated after a stop harmless. The table is created on first use.
+    """
+    spark = df.sparkSession
+    name = qualified(table, database)
+    if table_exists(spark, table, database):
+        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            df.write.insertInto(name, overwrite=True)
+    else:
+        create_table(df, table, database, [partition_by])
+
+
 def table_files(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """One row per data file of a table: path and size in bytes."""
     meta = scan_table(spark, name, database).select("_metadata.file_path", "_metadata.file_size")
