@@ -11,21 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal such as "1.9", "-1.9", ".5" or "5.", with optional
-# surrounding white space. The fraction is cut off (toward zero) before the
-# integer cast, which itself rejects exponents, letters and overflow.
-_DECIMAL = r"^(\s*[+-]?)(\d*)\.\d*(\s*)$"
-_NO_DIGITS = r"^\s*[+-]?\.\s*$"
+# Integer text: optional white space and sign around digits. A plain decimal
+# such as "1.9", "-1.9", ".5" or "5." is truncated toward zero by dropping its
+# fraction first. Anything else (exponents, letters, a lone ".") is not a
+# number. Shapes are checked before casting, so junk never reaches the cast.
+_PLAIN_INTEGER = r"^\s*[+-]?\d+\s*\z"
+_DECIMAL_SHAPE = r"^\s*[+-]?(\d+\.\d*|\.\d+)\s*\z"
+_DECIMAL = r"^(\s*[+-]?)(\d*)\.\d*(\s*)\z"
 
 # A calendar date at the very start, alone or followed by 'T' or a space.
-_DATE_PREFIX = r"(?s)^\d{4}-\d{2}-\d{2}(?:[T ].*)?$"
+_DATE_PREFIX = r"(?s)^\d{4}-\d{2}-\d{2}(?:[T ].*)?\z"
 
 # An explicit zone after a time of day: Z, a numeric offset, or a named zone.
 _ZONE_SUFFIX = (
     r"(?i)\d{1,2}:\d{2}(?::\d{2}(?:\.\d*)?)?\s*"
-    r"(?:z|[+-]\d{1,2}(?::?\d{2}){0,2}|(?:utc|gmt|ut)(?:[+-].*)?|[a-z]+/[a-z0-9_/+-]+)$"
+    r"(?:z|[+-]\d{1,2}(?::?\d{2}){0,2}|(?:utc|gmt|ut)(?:[+-].*)?|[a-z]+/[a-z0-9_/+-]+)\z"
 )
 
+# Text that can start a date-time: a year, month and day.
+_DATE_TIME_START = r"^\s*[+-]?\d{4,}-\d{1,2}-\d{1,2}"
+
 UTC_NAMES = frozenset({"UTC", "Etc/UTC", "Z", "GMT", "Etc/GMT", "+00:00", "UTC+00:00", "Zulu"})
 
 
@@ -34,11 +39,16 @@ def _col(c: Column | str) -> Column:
 
 
 def to_integer(c: Column | str, wide: bool = False) -> Column:
-    """Text to int (or bigint when ``wide``); a decimal fraction is truncated."""
+    """Text to int (or bigint when ``wide``); a decimal fraction is truncated.
+
+    Out-of-range values give NULL.
+    """
     s = _col(c)
-    truncated = F.regexp_replace(s, _DECIMAL, "$10$2$3")
     target = "bigint" if wide else "int"
-    return F.when(s.rlike(_NO_DIGITS), F.lit(None).cast(target)).otherwise(truncated.try_cast(target))
+    return (
+        F.when(s.rlike(_PLAIN_INTEGER), s.try_cast(target))
+        .when(s.rlike(_DECIMAL_SHAPE), F.regexp_replace(s, _DECIMAL, "$10$2$3").try_cast(target))
+    )
 
 
 def to_float(c: Column | str) -> Column:
@@ -62,7 +72,7 @@ def to_timestamp(c: Column | str, session_time_zone: str = "UTC") -> Column:
     """
     s = _col(c)
     if session_time_zone in UTC_NAMES:
-        return s.try_cast("timestamp")
+        return F.when(s.rlike(_DATE_TIME_START), s.try_cast("timestamp"))
     local = s.try_cast("timestamp_ntz")
     as_utc = F.make_timestamp(
         F.year(local),
@@ -73,7 +83,8 @@ def to_timestamp(c: Column | str, session_time_zone: str = "UTC") -> Column:
         F.date_format(local, "ss.SSSSSS").cast("decimal(8,6)"),
         F.lit("UTC"),
     )
-    return F.when(F.trim(s).rlike(_ZONE_SUFFIX), s.try_cast("timestamp")).otherwise(as_utc)
+    zoned = F.when(F.trim(s).rlike(_ZONE_SUFFIX), s.try_cast("timestamp")).otherwise(as_utc)
+    return F.when(s.rlike(_DATE_TIME_START), zoned)
 
 
 def to_yes_no(c: Column | str) -> Column:

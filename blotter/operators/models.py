@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def clearance_classifier(current: DataFrame, **kwargs) -> DataFrame:
     scored = model.transform(open_reports)
     return scored.select(
         "incident_report_number",
-        F.expr("vector_to_array(probability)[1]").alias("clearance_score"),
+        vector_to_array(F.col("probability"))[1].alias("clearance_score"),
     )
 
 
