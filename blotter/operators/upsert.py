@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import BRONZE_INCIDENT_COLUMNS
-from blotter.sources.catalog import StagedWrite, qualified, scan_table, table_exists
+from blotter.sources.catalog import StagedWrite, scan_table, table_exists
 
 KEY = "incident_report_number"
 CURRENT_TABLE = "current_incidents"
@@ -50,5 +50,5 @@ def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database:
 
 
 def current_table(spark: SparkSession, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
-    stored = spark.table(qualified(table, database))
+    stored = scan_table(spark, table, database)
     return stored.select(*[c for c in RESULT_COLUMNS if c != "versions"], F.size("landed_runs").alias("versions"))

@@ -32,8 +32,15 @@ def qualified(name: str, database: str | None = None) -> str:
 
 
 def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """All rows and columns of a catalog table."""
-    return spark.table(qualified(name, database))
+    """All rows and columns of a catalog table.
+
+    The table may have been swapped by another session (a streaming query
+    runs its batches in its own), so cached metadata is refreshed first.
+    """
+    full = qualified(name, database)
+    if spark.catalog.tableExists(full):
+        spark.catalog.refreshTable(full)
+    return spark.table(full)
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
@@ -128,6 +135,8 @@ class StagedWrite:
                 self.spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
                 retired.append(old)
             self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+            # Reads planned before the swap may have cached the old file listing.
+            self.spark.catalog.refreshTable(target)
         self._staged.clear()
         for old in retired:
             _drop(self.spark, old)

@@ -16,7 +16,6 @@ from blotter.schema import LANDED_RECORD_SCHEMA, ColumnSpec
 from blotter.sources.catalog import (
     StagedWrite,
     overwrite_partitions,
-    qualified,
     scan_table,
     table_exists,
 )
@@ -132,9 +131,9 @@ def stream_daily_report_counts(spark: SparkSession, landing_dir: str, checkpoint
 
 def daily_report_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
     """The maintained day totals: rows and distinct reports per report day."""
-    day_rows = spark.table(qualified(DAILY_ROWS_TABLE, database))
+    day_rows = scan_table(spark, DAILY_ROWS_TABLE, database)
     if not table_exists(spark, DAILY_REPORTS_TABLE, database):
         return day_rows.select("rep_date", "rows", F.lit(0).cast("bigint").alias("reports"))
-    day_reports = spark.table(qualified(DAILY_REPORTS_TABLE, database))
+    day_reports = scan_table(spark, DAILY_REPORTS_TABLE, database)
     joined = day_rows.join(day_reports, day_rows["rep_date"].eqNullSafe(day_reports["rep_date"]), "left")
     return joined.select(day_rows["rep_date"], "rows", F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"))
