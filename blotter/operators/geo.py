@@ -7,16 +7,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.reports import geo_grid_counts
+from blotter.operators.reports import geo_grid_counts, scalar
 
 NEIGHBOUR_STEPS = (-1, 0, 1)
 
 
 def hot_cells(cells: DataFrame, factor: float = 1.5) -> DataFrame:
     """Occupied cells with at least ``factor`` times the mean incidents per occupied cell."""
-    mean = cells.agg(F.avg("incidents").alias("_mean")).withColumn("_one", F.lit(1))
-    joined = cells.withColumn("_one", F.lit(1)).join(F.broadcast(mean), "_one")
-    return joined.where(F.col("incidents") >= factor * F.col("_mean")).drop("_one", "_mean")
+    fixed = cells.checkpoint(eager=True)
+    mean = scalar(fixed, F.avg("incidents"))
+    if mean is None:
+        return fixed.limit(0)
+    return fixed.where(F.col("incidents") >= F.lit(factor * mean))
 
 
 def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every report is a grouped aggregation with map-side combining: hot groups
 (a code holding a tenth of all rows, one busy address) shrink to one partial
-row per task before the shuffle. Shares against a grand total attach the
-total through a one-row broadcast join on a constant key, so no window ever
-gathers all groups into one task.
+row per task before the shuffle. Shares against a grand total take the total
+as a single number computed from the checkpointed aggregate, so no window or
+join ever gathers all groups into one task.
 """
 
 from __future__ import annotations
@@ -26,10 +26,21 @@ def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
 
+def scalar(df: DataFrame, expr: Column):
+    """One aggregate value of ``df``, brought to the Spark driver as a single number."""
+    return df.agg(expr.alias("v")).collect()[0]["v"]
+
+
 def attach_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
-    """Append the grand total of ``value`` to every row via a one-row broadcast join."""
-    total = df.agg(F.sum(value).alias(total_name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Append the grand total of ``value`` to every row of an aggregated result.
+
+    The aggregated rows are checkpointed (to the cluster's checkpoint folder)
+    so that the total and the rows come from one computation; the total then
+    travels as a literal, with no join.
+    """
+    fixed = df.checkpoint(eager=True)
+    total = scalar(fixed, F.sum(value))
+    return fixed.withColumn(total_name, F.lit(total if total is not None else 0).cast("bigint"))
 
 
 def utc_wall_clock(ts: Column, session_time_zone: str) -> Column:

@@ -3,7 +3,9 @@
 Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch,
 both built into Spark and merged across tasks. Heavy hitters use mergeable
 Misra-Gries summaries: each task keeps at most ``k`` counters, and summing the
-summaries per address gives every count to within N / (k + 1).
+summaries per address gives every count to within N / (k + 1). The summaries
+(at most ``k`` rows per task) are checkpointed, so the row total and the
+estimates come from one pass over the data.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.reports import delay_minutes
+from blotter.operators.reports import delay_minutes, scalar
 
 
 def approx_distinct_addresses(current: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -68,12 +70,9 @@ def heavy_hitter_addresses(current: DataFrame, share: float = 0.01, k: int = 200
     """
     summaries = current.select("address").mapInPandas(
         lambda it: _misra_gries(it, k), "address string, count long, is_total boolean"
-    )
-    total = summaries.where(F.col("is_total")).agg(F.sum("count").alias("n_all"))
+    ).checkpoint(eager=True)
+    n_all = scalar(summaries.where(F.col("is_total")), F.sum("count")) or 0
     estimates = summaries.where(~F.col("is_total")).groupBy("address").agg(F.sum("count").alias("est_incidents"))
-    with_total = estimates.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
-    )
-    return with_total.where(F.col("est_incidents") >= 0.75 * share * F.col("n_all")).select(
+    return estimates.where(F.col("est_incidents") >= F.lit(0.75 * share * n_all)).select(
         "address", F.col("est_incidents").cast("bigint").alias("est_incidents")
     )
