@@ -118,3 +118,10 @@ def with_comment(c: Column, name: str, comment: str | None) -> Column:
     if comment is None:
         return c.alias(name)
     return c.alias(name, metadata={"comment": comment})
+
+
+def apply_comments(df, comments: dict[str, str]):
+    """Attach descriptions to existing columns by name; other columns are unchanged."""
+    for name, text in comments.items():
+        df = df.withMetadata(name, {**df.schema[name].metadata, "comment": text})
+    return df

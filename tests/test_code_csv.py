@@ -65,3 +65,36 @@ def test_shipped_code_files(spark, data_root):
     assert checks["offense_codes.csv"] is True
     codes = read_code_file(df)
     assert codes.count() == df.where(F.col("file_name") == "offense_codes.csv").count() - 1
+
+
+def _write(folder, name, text):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as f:
+        f.write(text)
+
+
+def test_strict_csv_file_reader(spark, scratch):
+    import uuid
+
+    from blotter.sources.code_csv import read_csv_file
+
+    good = f"{scratch}/csv-{uuid.uuid4().hex[:6]}"
+    _write(good, "codes.csv", HEADER.upper() + "\r\n" + 'A,B,"C, D",0042,0,E\r\nA,B,,7,F3,E')
+    rows = sorted((tuple(r) for r in read_csv_file(spark, good).collect()), key=lambda r: r[3])
+    assert rows == [("A", "B", None, 7, "F3", "E"), ("A", "B", "C, D", 42, "0", "E")]
+    for bad_text in ("crime_type,nibrs_ucr,description,ext,apd_code,offense\nA,B,C,0,7,D",
+                     HEADER + "\nA,B,C,7", HEADER + "\nA,B,C,x,0,D"):
+        bad = f"{scratch}/csv-{uuid.uuid4().hex[:6]}"
+        _write(bad, "codes.csv", bad_text)
+        with pytest.raises(Exception):
+            read_csv_file(spark, bad).collect()
+
+
+def test_apply_comments(spark):
+    from blotter.functions.convert import apply_comments
+
+    df = apply_comments(spark.range(2).withColumn("b", F.lit(1)), {"b": "a described column"})
+    assert df.schema["b"].metadata["comment"] == "a described column"
+    assert "comment" not in df.schema["id"].metadata
