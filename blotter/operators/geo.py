@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.reports import geo_grid_counts, scalar
+from blotter.sources.inputs import ensure_checkpoint_dir
 
 NEIGHBOUR_STEPS = (-1, 0, 1)
 
 
 def hot_cells(cells: DataFrame, factor: float = 1.5) -> DataFrame:
     """Occupied cells with at least ``factor`` times the mean incidents per occupied cell."""
+    ensure_checkpoint_dir(cells.sparkSession)
     fixed = cells.checkpoint(eager=True)
     mean = scalar(fixed, F.avg("incidents"))
     if mean is None:
@@ -29,6 +31,7 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     until no label changes; each round's labels are checkpointed to cut the
     lineage.
     """
+    ensure_checkpoint_dir(cells.sparkSession)
     steps = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db")) for a in NEIGHBOUR_STEPS for b in NEIGHBOUR_STEPS])
     near = cells.select("cell_lat", "cell_lon", F.explode(steps).alias("s")).select(
         F.col("cell_lat").alias("a_lat"), F.col("cell_lon").alias("a_lon"),
@@ -80,6 +83,7 @@ def kmeans_hotspots(current: DataFrame, k: int = 12, seed: int = 7, max_iter: in
     ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
     # The iterations read the points many times; a reliable checkpoint keeps
     # them from recomputing the current-incident aggregation each time.
+    ensure_checkpoint_dir(current.sparkSession)
     points = points.checkpoint()
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.reports import delay_minutes
+from blotter.sources.inputs import ensure_checkpoint_dir
 
 CATEGORICAL = ("ucr_code", "district", "council_district", "location_type", "sector")
 
@@ -53,6 +54,7 @@ def fit_clearance_model(features: DataFrame, **kwargs):
 
 def clearance_classifier(current: DataFrame, **kwargs) -> DataFrame:
     """Scores open reports (no clearance status yet) by their chance of being cleared."""
+    ensure_checkpoint_dir(current.sparkSession)
     features = clearance_features(current).checkpoint()
     model = fit_clearance_model(features, **kwargs)
     open_reports = features.where(F.col("clearance_status").isNull())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.convert import UTC_NAMES
+from blotter.sources.inputs import ensure_checkpoint_dir
 
 CLEARED_STATUSES = ("C", "O")
 
@@ -38,6 +39,7 @@ def attach_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
     so that the total and the rows come from one computation; the total then
     travels as a literal, with no join.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     total = scalar(fixed, F.sum(value))
     return fixed.withColumn(total_name, F.lit(total if total is not None else 0).cast("bigint"))

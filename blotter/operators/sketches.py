@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.reports import delay_minutes, scalar
+from blotter.sources.inputs import ensure_checkpoint_dir
 
 
 def approx_distinct_addresses(current: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -68,6 +69,7 @@ def heavy_hitter_addresses(current: DataFrame, share: float = 0.01, k: int = 200
     an address is reported when its estimate reaches 0.75 * share * N, so every
     address at ``share`` or more is reported and none below half of it is.
     """
+    ensure_checkpoint_dir(current.sparkSession)
     summaries = current.select("address").mapInPandas(
         lambda it: _misra_gries(it, k), "address string, count long, is_total boolean"
     ).checkpoint(eager=True)

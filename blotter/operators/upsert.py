@@ -1,22 +1,34 @@
 """Merging report versions into the current-incident table.
 
-Parquet tables cannot update rows in place, so a merge rewrites the table
-through a staged swap. The merge is idempotent: each report keeps the version
-with the greatest (fetched_at, run_id, page_offset) and the union of the runs
-it landed in, so merging the same runs again changes nothing. That also makes
-stream batches safe to replay after a restart.
+Parquet tables cannot update rows in place. The current table is therefore
+partitioned by ranges of report numbers (``report_range``), and a merge reads
+and rewrites only the ranges its incoming rows touch: the merged rows of those
+ranges are first written to a staging folder, then replace exactly those
+partitions. Report numbers are sequential, so a fetch run's new reports fall
+into a few recent ranges; untouched ranges are never read or rewritten.
+
+The merge is idempotent: each report keeps the version with the greatest
+(fetched_at, run_id, page_offset) and the union of the runs it landed in, so
+merging the same runs again changes nothing. That makes a stream batch safe
+to replay after a restart, and a merge interrupted while replacing
+partitions is repaired by running it again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import BRONZE_INCIDENT_COLUMNS
-from blotter.sources.catalog import StagedWrite, scan_table, table_exists
+from blotter.sources.catalog import create_table, new_version_path, overwrite_partitions, scan_table, table_exists
+from blotter.sources.fs import filesystem
 
 KEY = "incident_report_number"
 CURRENT_TABLE = "current_incidents"
+RANGE_COLUMN = "report_range"
+DEFAULT_RANGE_WIDTH = 1_000_000
 _ORDER = ("fetched_at", "run_id", "page_offset")
 PAYLOAD = tuple(name for name, _ in BRONZE_INCIDENT_COLUMNS if name != KEY)
 STORED_COLUMNS = (KEY, *PAYLOAD, *_ORDER, "landed_runs")
@@ -32,7 +44,12 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     return merged.select(KEY, *[F.col(f"v.{c}").alias(c) for c in (*PAYLOAD, *_ORDER)], "landed_runs")
 
 
-def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
+def _with_range(df: DataFrame, width: int) -> DataFrame:
+    return df.withColumn(RANGE_COLUMN, F.floor(F.col(KEY) / F.lit(width)).cast("bigint"))
+
+
+def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database: str | None = None,
+                       range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Upsert report versions into ``table``: changed reports updated, new ones inserted, none deleted.
 
     ``updates`` carries the stored columns (typed payload, landing order keys
@@ -41,11 +58,22 @@ def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database:
     """
     spark = updates.sparkSession
     incoming = updates.select(*STORED_COLUMNS)
-    if table_exists(spark, table, database):
-        incoming = scan_table(spark, table, database).select(*STORED_COLUMNS).unionByName(incoming)
-    merged = merge_versions(incoming)
-    with StagedWrite(spark, database) as staged:
-        staged.stage(table, merged.hint("rebalance"))
+    if not table_exists(spark, table, database):
+        first = _with_range(merge_versions(incoming), range_width).hint("rebalance")
+        create_table(first, table, database, [RANGE_COLUMN])
+        return current_table(spark, table, database)
+    # The distinct ranges of one batch: bounded by the key span over the width.
+    touched = [r[0] for r in _with_range(incoming, range_width).select(RANGE_COLUMN).distinct().collect()]
+    stored = scan_table(spark, table, database).where(F.col(RANGE_COLUMN).isin(touched)).select(*STORED_COLUMNS)
+    merged = _with_range(merge_versions(stored.unionByName(incoming)), range_width)
+    staging = f"{new_version_path(spark, table, database)}-merge-{uuid.uuid4().hex[:8]}"
+    merged.hint("rebalance").write.parquet(staging)
+    try:
+        overwrite_partitions(spark.read.parquet(staging).select(*STORED_COLUMNS, RANGE_COLUMN), table, RANGE_COLUMN,
+                             database)
+    finally:
+        fs, path = filesystem(staging)
+        fs.delete_dir(path)
     return current_table(spark, table, database)
 
 

@@ -36,3 +36,17 @@ def fresh_dir(spark: SparkSession, purpose: str, root: str | None = None) -> str
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     base = (root or work_root(spark)).rstrip("/")
     return f"{base}/{purpose}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to, set from the session when missing.
+
+    Uses the cluster's ``spark.checkpoint.dir``; a session without one gets a
+    folder below the table warehouse, which is shared storage as well.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -67,3 +67,22 @@ def test_latest_version_and_idempotent_merge(spark):
     assert got == {5: ("O", 2, 2), 6: ("N", 1, 1)}
     stale = merge_into_current(latest_versions(_landed(spark, rows[:1])), "test_current")
     assert {r["incident_report_number"]: r["clearance_status"] for r in stale.collect()}[5] == "O"
+
+
+def test_merge_rewrites_only_touched_ranges(spark):
+    t = dt.datetime
+    base = [{"incident_report_number": str(n), "run_id": 1, "page_offset": 0, "fetched_at": t(2024, 1, 1),
+             "clearance_status": None} for n in (5, 6, 2_000_005, 2_000_006)]
+    merge_into_current(latest_versions(_landed(spark, base)), "ranged_current", range_width=1_000_000)
+
+    def files(rng):
+        rows = spark.table("ranged_current").where(F.col("report_range") == rng).select(F.input_file_name()).distinct()
+        return sorted(r[0] for r in rows.collect())
+
+    untouched = files(2)
+    revision = [{"incident_report_number": "5", "run_id": 2, "page_offset": 0, "fetched_at": t(2024, 1, 8),
+                 "clearance_status": "C"}]
+    out = merge_into_current(latest_versions(_landed(spark, revision)), "ranged_current", range_width=1_000_000)
+    assert files(2) == untouched
+    got = {r["incident_report_number"]: (r["clearance_status"], r["versions"]) for r in out.collect()}
+    assert got == {5: ("C", 2), 6: (None, 1), 2_000_005: (None, 1), 2_000_006: (None, 1)}
