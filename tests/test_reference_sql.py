@@ -2,11 +2,12 @@
 
 import pytest
 
-from blotter.plans import increments, reports
+from blotter.plans import increments, loads, reports
 from blotter.plans.reference_sql import reference_queries
 from tests.frames import diff, duck, rows_of_duck, rows_of_spark
 
-JOBS = {name: getattr(reports, name, None) or getattr(increments, name) for name in reference_queries()}
+MODULES = (reports, increments, loads)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in reference_queries()}
 
 # These depend on which of several rows tied on their landing keys is kept;
 # the odd tables hold such ties on purpose, and the choice among them is open.
@@ -15,7 +16,7 @@ TIE_DEPENDENT = {
     "hour_weekday_counts", "location_type_mix", "monthly_offense_class_counts", "offense_counts",
     "offense_rank_by_district", "repeat_location_incidents", "reporting_delay_stats", "rolling_28day_district_counts",
     "sector_district_crosstab", "status_transitions", "top_addresses", "upsert_latest_incidents", "weekly_spikes",
-    "year_over_year_change", "zip_code_counts",
+    "year_over_year_change", "zip_code_counts", "geo_grid_counts", "export_by_month",
 }
 
 
@@ -38,3 +39,13 @@ def test_matches_reference_on_odd_rows(spark, data_root, refs, name):
     got = rows_of_spark(JOBS[name](spark, src))
     want = rows_of_duck(duck(src), refs[name])
     assert got == want, diff(got, want)
+
+
+def test_code_table_equals_parsed_code_file(spark, data_root):
+    from blotter.sources.code_csv import read_codes_table
+
+    for scale in ("sf0.001", "odd"):
+        src = f"{data_root}/{scale}"
+        parsed = loads.offense_codes(spark, src, False)
+        table = read_codes_table(spark.read.parquet(f"{src}/offense_codes.parquet"))
+        assert parsed.exceptAll(table).count() == 0 and table.exceptAll(parsed).count() == 0
