@@ -65,8 +65,8 @@ def with_common(body: str) -> str:
     return f"{common}\n{text}"
 
 
-def reference_queries() -> dict[str, str]:
-    """Job name to DuckDB SQL, for every job with a reference query."""
+def expected_queries() -> dict[str, str]:
+    """Job name to DuckDB SQL, for every job with expected-result SQL."""
     out = {}
     for entry in resources.files("blotter.plans").joinpath("sql").iterdir():
         if entry.name.endswith(".sql"):

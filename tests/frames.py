@@ -1,4 +1,4 @@
-"""Comparing Spark job results with DuckDB reference results as multisets of rows."""
+"""Comparing Spark job results with DuckDB results as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python computations on collected rows."""
+"""Jobs without expected-result SQL, checked against plain-Python computations on collected rows."""
 
 import math
 from collections import Counter, defaultdict

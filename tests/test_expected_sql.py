@@ -1,13 +1,13 @@
-"""Report jobs against their DuckDB reference SQL, as multisets of rows."""
+"""Report jobs against their DuckDB SQL of the expected results, as multisets of rows."""
 
 import pytest
 
 from blotter.plans import increments, loads, reports
-from blotter.plans.reference_sql import reference_queries
+from blotter.plans.expected_sql import expected_queries
 from tests.frames import diff, duck, rows_of_duck, rows_of_spark
 
 MODULES = (reports, increments, loads)
-JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in reference_queries()}
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in expected_queries()}
 
 # These depend on which of several rows tied on their landing keys is kept;
 # the odd tables hold such ties on purpose, and the choice among them is open.
@@ -22,11 +22,11 @@ TIE_DEPENDENT = {
 
 @pytest.fixture(scope="module")
 def refs():
-    return reference_queries()
+    return expected_queries()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sf0001(spark, data_root, refs, name):
+def test_matches_expected_sf0001(spark, data_root, refs, name):
     src = f"{data_root}/sf0.001"
     got = rows_of_spark(JOBS[name](spark, src))
     want = rows_of_duck(duck(src), refs[name])
@@ -34,7 +34,7 @@ def test_matches_reference_sf0001(spark, data_root, refs, name):
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - TIE_DEPENDENT))
-def test_matches_reference_on_odd_rows(spark, data_root, refs, name):
+def test_matches_expected_on_odd_rows(spark, data_root, refs, name):
     src = f"{data_root}/odd"
     got = rows_of_spark(JOBS[name](spark, src))
     want = rows_of_duck(duck(src), refs[name])
