@@ -32,8 +32,18 @@ def page_boundary_repeats(raw: DataFrame) -> DataFrame:
 
 
 def repeated_landings(raw: DataFrame) -> DataFrame:
-    """Rows landed more than once, equal in every column (NULL equal to NULL)."""
-    counts = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    """Rows landed more than once, equal in every column (NULL equal to NULL).
+
+    Candidates are found first by a 64-bit hash of the whole row, which
+    shuffles one long per row (combined map-side) instead of the row itself;
+    only rows whose hash occurs twice are then grouped exactly, so hash
+    collisions cost work, never correctness.
+    """
+    columns = raw.columns
+    hashed = raw.withColumn("_h", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    counts = candidates.groupBy(*columns).agg(F.count("*").alias("copies"))
     return counts.where(F.col("copies") > 1).select(
         KEY, "run_id", "page_offset", "fetched_at", F.col("copies").cast("int").alias("copies")
     )
