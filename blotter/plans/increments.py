@@ -11,6 +11,7 @@ from blotter.operators.conform import spec_from_docs, type_records
 from blotter.operators.current import latest_versions
 from blotter.operators.layout import sized, write_clustered
 from blotter.operators.quality import split_bad_records
+from blotter.operators.skipping import record_file_ranges
 from blotter.plans.loads import INCIDENT_CLUSTER_KEYS, INCIDENT_TABLE
 from blotter.sources.catalog import (
     StagedWrite,
@@ -113,6 +114,7 @@ def quarantine_bad_records(spark: SparkSession, source_dir: str, database: str |
     with StagedWrite(spark, database) as staged:
         staged.stage(QUARANTINE_TABLE, sized(bad))
         write_clustered(typed, INCIDENT_TABLE, INCIDENT_CLUSTER_KEYS, staged)
+    record_file_ranges(spark, INCIDENT_TABLE, INCIDENT_CLUSTER_KEYS, database)
     return scan_table(spark, QUARANTINE_TABLE, database).select(
         "incident_report_number", "run_id", "page_offset", "fetched_at", "rep_date_time", "reason"
     )

@@ -8,12 +8,14 @@ the job has succeeded, so a failed run leaves the previous tables in place.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.conform import spec_from_docs, type_records
 from blotter.operators.enrich import lookup_left_join, newest_first, preview, top_newest
 from blotter.operators.layout import DEFAULT_ROWS_PER_FILE, compact_table, write_clustered
+from blotter.operators.skipping import read_matching, record_file_ranges
 from blotter.schema import OFFENSE_CODE_COLUMNS
 from blotter.sources.catalog import StagedWrite, scan_table
 from blotter.sources.code_csv import file_checks, read_code_file
@@ -49,6 +51,10 @@ def _stage_incidents(staged: StagedWrite, typed: DataFrame, rows_per_file: int,
     write_clustered(typed, INCIDENT_TABLE, INCIDENT_CLUSTER_KEYS, staged, rows_per_file, num_files)
 
 
+def _record_incident_ranges(spark: SparkSession, database: str | None) -> None:
+    record_file_ranges(spark, INCIDENT_TABLE, INCIDENT_CLUSTER_KEYS, database)
+
+
 def _stage_codes(staged: StagedWrite, codes: DataFrame) -> None:
     write_clustered(codes, CODE_TABLE, CODE_CLUSTER_KEYS, staged, num_files=1)
 
@@ -59,6 +65,7 @@ def bronze_incidents(spark: SparkSession, source_dir: str, database: str | None
     typed = typed_incidents(spark, source_dir)
     with StagedWrite(spark, database) as staged:
         _stage_incidents(staged, typed, rows_per_file, num_files)
+    _record_incident_ranges(spark, database)
     return scan_table(spark, INCIDENT_TABLE, database)
 
 
@@ -108,6 +115,7 @@ def refresh_all(spark: SparkSession, source_dir: str, database: str | None = Non
     with StagedWrite(spark, database) as staged:
         _stage_codes(staged, codes)
         _stage_incidents(staged, typed, rows_per_file, None)
+    _record_incident_ranges(spark, database)
     return enrich(scan_table(spark, INCIDENT_TABLE, database), scan_table(spark, CODE_TABLE, database))
 
 
@@ -137,6 +145,7 @@ def bronze_from_pages(spark: SparkSession, source_dir: str, database: str | None
     typed = type_records(records, spec, session_time_zone(spark))
     with StagedWrite(spark, database) as staged:
         _stage_incidents(staged, typed, rows_per_file, None)
+    _record_incident_ranges(spark, database)
     return scan_table(spark, INCIDENT_TABLE, database)
 
 
@@ -156,6 +165,7 @@ def compact_bronze(spark: SparkSession, source_dir: str, database: str | None =
         staged.stage(INCIDENT_TABLE, typed.repartition(small_files))
     kwargs = {"target_file_bytes": target_file_bytes} if target_file_bytes else {}
     compact_table(spark, INCIDENT_TABLE, database, **kwargs)
+    _record_incident_ranges(spark, database)
     return scan_table(spark, INCIDENT_TABLE, database)
 
 
@@ -176,6 +186,7 @@ def zorder_bronze(spark: SparkSession, source_dir: str, database: str | None = N
     with StagedWrite(spark, database) as staged:
         _stage_incidents(staged, current_incidents, rows_per_file, num_files)
         _stage_codes(staged, current_codes)
+    _record_incident_ranges(spark, database)
     return scan_table(spark, INCIDENT_TABLE, database)
 
 
@@ -183,12 +194,12 @@ def lookup_in_table(spark: SparkSession, day: str = "2024-03-10", code: int = 60
                     database: str | None = None) -> DataFrame:
     """All bronze incidents of one report day and offense code.
 
-    Both equalities reach the Parquet scan, which skips every row group (and
-    reads only the footer of every file) whose min/max range cannot hold them.
+    Only files whose recorded key ranges can hold both values are read; the
+    equalities also reach the Parquet scan, which skips row groups by their
+    statistics.
     """
-    return scan_table(spark, INCIDENT_TABLE, database).where(
-        (F.col("rep_date") == F.lit(day).cast("date")) & (F.col("ucr_code") == F.lit(int(code)))
-    )
+    keys = {"rep_date": datetime.date.fromisoformat(day), "ucr_code": int(code)}
+    return read_matching(spark, INCIDENT_TABLE, keys, database)
 
 
 def lookup_day_and_code(spark: SparkSession, source_dir: str, day: str = "2024-03-10", code: int = 600,

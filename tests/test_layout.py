@@ -54,7 +54,31 @@ def test_compaction_keeps_rows_and_comments(spark):
     assert {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE compact_me").collect()}["k"] == "key"
 
 
-def test_point_lookup_pushes_both_filters(spark, data_root):
-    loads.bronze_incidents(spark, f"{data_root}/sf0.001")
-    plan = loads.lookup_in_table(spark, "2024-03-10", 600)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "EqualTo(ucr_code,600)" in plan and "EqualTo(rep_date" in plan
+def test_point_lookup_reads_only_matching_files(spark, data_root):
+    from blotter.operators.skipping import files_for
+
+    src = f"{data_root}/sf0.01"
+    loads.bronze_incidents(spark, src, num_files=16)
+    all_files = table_files(spark, "bronze_incidents").count()
+    day, code = "2024-03-10", 600
+    import datetime
+
+    chosen = files_for(spark, "bronze_incidents", {"rep_date": datetime.date.fromisoformat(day), "ucr_code": code})
+    assert chosen is not None and 0 < len(chosen) <= all_files / 2
+    got = loads.lookup_in_table(spark, day, code)
+    want = scan_table(spark, "bronze_incidents").where((F.col("rep_date") == day) & (F.col("ucr_code") == code))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(ucr_code,600)" in plan
+
+
+def test_lookup_falls_back_after_an_unrecorded_rewrite(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    loads.bronze_incidents(spark, src)
+    overwrite_table(loads.typed_incidents(spark, src), "bronze_incidents")
+    from blotter.operators.skipping import files_for
+
+    assert files_for(spark, "bronze_incidents", {"ucr_code": 600}) is None
+    assert loads.lookup_in_table(spark, "2024-03-10", 600).count() == scan_table(spark, "bronze_incidents").where(
+        "rep_date = DATE'2024-03-10' AND ucr_code = 600").count()
