@@ -103,15 +103,28 @@ def newest_incidents(spark: SparkSession, source_dir: str, n: int = 1000) -> Dat
     return top_newest(typed_incidents(spark, source_dir, False), n)
 
 
-def refresh_all(spark: SparkSession, source_dir: str, database: str | None = None,
-                rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
+def refresh_all(spark: SparkSession, source_dir: str | None = None, database: str | None = None,
+                rows_per_file: int = DEFAULT_ROWS_PER_FILE, incidents_path: str | None = None,
+                code_lines_path: str | None = None, column_docs_path: str | None = None) -> DataFrame:
     """Rebuild both bronze tables, then return enriched incidents newest first.
 
-    Both loads are staged; the tables are swapped in together only after both
-    writes succeed, and enrichment reads the tables this run wrote.
+    Inputs are the landed incident records, the code-list lines and the column
+    descriptions: ``<source_dir>/<table>.parquet`` unless a path is given for
+    one of them. Both loads are staged; the tables are swapped in together only
+    after both writes succeed, and enrichment reads the tables this run wrote.
     """
-    typed = typed_incidents(spark, source_dir)
-    codes = offense_codes(spark, source_dir)
+    def load(path: str | None, name: str) -> DataFrame:
+        if path is not None:
+            return spark.read.parquet(path)
+        if source_dir is None:
+            raise ValueError(f"no location for {name}")
+        return read_input(spark, source_dir, name)
+
+    docs = load(column_docs_path, "column_docs")
+    typed = type_records(load(incidents_path, "incident_reports"), spec_from_docs(docs, INCIDENT_TABLE),
+                         session_time_zone(spark))
+    codes = read_code_file(load(code_lines_path, "code_file_lines"), CODE_FILE,
+                           spec_from_docs(docs, CODE_TABLE, OFFENSE_CODE_COLUMNS))
     with StagedWrite(spark, database) as staged:
         _stage_codes(staged, codes)
         _stage_incidents(staged, typed, rows_per_file, None)

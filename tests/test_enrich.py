@@ -86,3 +86,23 @@ def test_merge_rewrites_only_touched_ranges(spark):
     assert files(2) == untouched
     got = {r["incident_report_number"]: (r["clearance_status"], r["versions"]) for r in out.collect()}
     assert got == {5: ("C", 2), 6: (None, 1), 2_000_005: (None, 1), 2_000_006: (None, 1)}
+
+
+def test_refresh_keeps_both_tables_when_a_load_fails(spark, data_root, scratch):
+    import uuid
+
+    src = f"{data_root}/sf0.001"
+    loads.refresh_all(spark, src)
+    before_incidents = spark.table("bronze_incidents").count()
+    before_codes = spark.table("bronze_offense_codes").count()
+    broken = f"{scratch}/broken-{uuid.uuid4().hex[:6]}/code_file_lines.parquet"
+    lines = spark.read.parquet(f"{src}/code_file_lines.parquet")
+    lines.withColumn("line", F.when(F.col("line_no") == 5, F.lit("A,B,C")).otherwise(F.col("line"))).write.parquet(broken)
+    try:
+        loads.refresh_all(spark, src, code_lines_path=broken)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised
+    assert spark.table("bronze_incidents").count() == before_incidents
+    assert spark.table("bronze_offense_codes").count() == before_codes

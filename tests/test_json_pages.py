@@ -81,3 +81,21 @@ def test_quarantine_keeps_bad_bodies_and_loads_good_pages(spark, scratch):
         "2_b.json", "4_d.json", "5_e.json", "6_b.json"]
     assert open(os.path.join(quarantine, "2_b.json")).read() == TRUNCATED
     assert records.count() == 1
+
+
+def test_bronze_from_pages_fails_whole_and_keeps_old_table(spark, scratch, data_root):
+    from blotter.plans import loads
+
+    src = f"{scratch}/pages-src-{uuid.uuid4().hex[:6]}"
+    spark.read.parquet(f"{data_root}/sf0.001/column_docs.parquet").write.parquet(f"{src}/column_docs.parquet")
+    pages(spark, [(1, 1, 0, "a.json", T0, GOOD), (2, 1, 5, "b.json", T0, PRETTY)]).write.parquet(
+        f"{src}/raw_pages.parquet")
+    good = loads.bronze_from_pages(spark, src)
+    assert sorted(r["incident_report_number"] for r in good.collect()) == [1, 2]
+    bad_src = f"{scratch}/pages-src-{uuid.uuid4().hex[:6]}"
+    spark.read.parquet(f"{src}/column_docs.parquet").write.parquet(f"{bad_src}/column_docs.parquet")
+    pages(spark, [(1, 1, 0, "a.json", T0, GOOD), (3, 1, 10, "c.json", T0, TRUNCATED)]).write.parquet(
+        f"{bad_src}/raw_pages.parquet")
+    with pytest.raises(Exception):
+        loads.bronze_from_pages(spark, bad_src)
+    assert sorted(r["incident_report_number"] for r in spark.table("bronze_incidents").collect()) == [1, 2]
