@@ -47,17 +47,22 @@ def approx_delay_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary of ``address`` plus its row count."""
-    counters: dict[str, int] = {}
+    """One task's Misra-Gries summary of ``address`` plus its row count.
+
+    Each Arrow batch is counted exactly and added to the counters; whenever
+    more than ``k`` counters remain, the (k+1)-th largest count is subtracted
+    from all and non-positive counters are dropped. All steps are vectorised.
+    """
+    counters = pd.Series(dtype="int64")
     rows = 0
     for batch in batches:
         rows += len(batch)
-        for value, n in batch["address"].dropna().value_counts().items():
-            counters[value] = counters.get(value, 0) + int(n)
+        counters = counters.add(batch["address"].dropna().value_counts(), fill_value=0).astype("int64")
         if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {a: n - cut for a, n in counters.items() if n > cut}
-    summary = pd.DataFrame({"address": list(counters), "count": list(counters.values()), "is_total": False})
+            cut = int(counters.nlargest(k + 1).iloc[-1])
+            counters = counters[counters > cut] - cut
+    summary = pd.DataFrame({"address": counters.index.astype(object), "count": counters.to_numpy(dtype="int64"),
+                            "is_total": False})
     total = pd.DataFrame({"address": [None], "count": [rows], "is_total": [True]})
     yield pd.concat([summary, total], ignore_index=True).astype({"count": "int64", "is_total": bool})
 

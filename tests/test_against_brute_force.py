@@ -156,3 +156,20 @@ def test_incident_changes(spark, src):
     got = {(r["incident_report_number"], r["run_id"]): (r["prev_run_id"], list(r["changed_columns"]))
            for r in reports.incident_changes(spark, src).collect()}
     assert got == want
+
+
+def test_misra_gries_summary_bounds():
+    import pandas as pd
+
+    from blotter.operators.sketches import _misra_gries
+
+    # Made-up addresses for the test: a few heavy ones over a long tail.
+    values = ["A"] * 300 + ["B"] * 200 + ["C"] * 120 + [f"tail-{i}" for i in range(600)]
+    batches = [pd.DataFrame({"address": values[i:i + 97]}) for i in range(0, len(values), 97)]
+    out = next(_misra_gries(iter(batches), k=20))
+    total = int(out.loc[out["is_total"], "count"].iloc[0])
+    est = dict(zip(out.loc[~out["is_total"], "address"], out.loc[~out["is_total"], "count"]))
+    assert total == len(values) and len(est) <= 20
+    exact = {"A": 300, "B": 200, "C": 120}
+    for a, c in exact.items():
+        assert c - len(values) / 21 <= est.get(a, 0) <= c
