@@ -61,9 +61,13 @@ def test_strict_scan_binds_by_name(spark, scratch):
     assert by_file["b.json"]["location"] is None
 
 
-def test_strict_scan_fails_on_a_truncated_file(spark, scratch):
+@pytest.mark.parametrize("body", [
+    TRUNCATED, '{"address": "x"}', "[1, 2]", '[{"address": "x"}] junk', '[{"address": "x"}][{"address": "y"}]',
+    '[{"address": "x"}, 3]', "",
+])
+def test_strict_scan_fails_on_a_malformed_file(spark, scratch, body):
     run_dir = fresh(scratch)
-    land_raw_pages(pages(spark, [(1, 1, 0, "a.json", T0, GOOD), (2, 1, 5, "b.json", T0, TRUNCATED)]), run_dir)
+    land_raw_pages(pages(spark, [(1, 1, 0, "a.json", T0, GOOD), (2, 1, 5, "b.json", T0, body)]), run_dir)
     with pytest.raises(Exception):
         scan_json_pages(spark, run_dir).collect()
 
