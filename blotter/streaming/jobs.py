@@ -27,7 +27,7 @@ DAILY_REPORTS_TABLE = "daily_report_keys"
 BATCH_COLUMN = "load_batch"
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """The landing folder as a stream of landed records, oldest files first."""
     return (
         spark.readStream.schema(LANDED_RECORD_SCHEMA)
@@ -47,7 +47,7 @@ def _run(query_builder, checkpoint_dir: str, available_now: bool) -> StreamingQu
 
 def stream_bronze_append(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                          table: str = STREAM_BRONZE_TABLE, spec: Sequence[ColumnSpec] | None = None,
-                         database: str | None = None, max_files_per_trigger: int = 1,
+                         database: str | None = None, max_files_per_trigger: int = 64,
                          available_now: bool = True) -> DataFrame:
     """Convert newly landed records to typed bronze rows and append them, batch by batch.
 
@@ -69,7 +69,7 @@ def stream_bronze_append(spark: SparkSession, landing_dir: str, checkpoint_dir:
 
 
 def stream_latest_state(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table: str = CURRENT_TABLE,
-                        database: str | None = None, max_files_per_trigger: int = 1,
+                        database: str | None = None, max_files_per_trigger: int = 64,
                         available_now: bool = True) -> DataFrame:
     """Keep the current version of every report up to date as records land.
 
@@ -100,7 +100,7 @@ def _replace_days(updated: DataFrame, table: str, value: str, database: str | No
 
 
 def stream_daily_report_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                               database: str | None = None, max_files_per_trigger: int = 1,
+                               database: str | None = None, max_files_per_trigger: int = 64,
                                available_now: bool = True) -> DataFrame:
     """Rows and distinct reports per report day, maintained as records land.
 
