@@ -45,3 +45,20 @@ def test_quarantine_bad_records(spark, data_root):
     reasons = {r[0] for r in out.select("reason").distinct().collect()}
     assert reasons <= {"report_number", "report_time"}
     assert good.where("incident_report_number IS NULL OR rep_date_time IS NULL").count() == 0
+
+
+def test_export_rerun_replaces_only_rewritten_months(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    out_dir = f"{scratch}/export-{uuid.uuid4().hex[:6]}"
+    increments.export_by_month(spark, src, out_dir)
+    months = sorted(m for m in (r[0] for r in spark.read.parquet(out_dir).select("month").distinct().collect()) if m)
+    first, last = months[0], months[-1]
+    recent = f"{scratch}/recent-{uuid.uuid4().hex[:6]}"
+    raw = spark.read.parquet(f"{src}/incident_reports.parquet")
+    for name in ("incident_reports",):
+        raw.where(F.substring("rep_date", 1, 7) == last.strftime("%Y-%m")).write.parquet(f"{recent}/{name}.parquet")
+    increments.export_by_month(spark, recent, out_dir)
+    after = {r[0]: r[1] for r in spark.read.parquet(out_dir).groupBy("month").count().collect()}
+    assert first in after and last in after
+    before = {r[0]: r[1] for r in increments.export_by_month(spark, src, f"{scratch}/again-{uuid.uuid4().hex[:6]}").select("month", "rows").collect()}
+    assert after[first] == before[first]
