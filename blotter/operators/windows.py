@@ -3,7 +3,7 @@
 Each window runs over data first reduced by a grouped aggregation (per
 district and day, per code and week), so a window partition holds one row per
 day or week, not one row per incident. The repeat-incident window partitions
-by address and seven-day bucket, so a busy address is spread over many tasks.
+by address and hour, so a busy address is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -65,25 +65,32 @@ def weekly_spikes(current: DataFrame, history_weeks: int = 8, sd_factor: float =
     return stats.where(spike).select("ucr_code", "week", "count", "baseline", "sd")
 
 
-def repeat_location_incidents(current: DataFrame, window_seconds: int = WEEK_SECONDS) -> DataFrame:
+def repeat_location_incidents(current: DataFrame, window_seconds: int = WEEK_SECONDS,
+                              bucket_seconds: int = 3600) -> DataFrame:
     """Per address: incidents, and repeats (another incident there at most a week before).
 
     Incidents are ordered by (time, report number); an incident is a repeat
     when its predecessor at the address is at most ``window_seconds`` older.
-    The predecessor lies in the incident's own time bucket or the one before,
-    so the window partitions on (address, bucket) and the first incident of a
-    bucket looks up the last time of the previous bucket by an equi-join.
+    Incidents are cut into time buckets (an hour by default): the predecessor
+    is found by a window within (address, bucket), or, for a bucket's first
+    incident, it is the latest incident of the address's previous occupied
+    bucket, taken from a window over per-bucket maxima. No window partition
+    holds more than one bucket of raw rows or one row per bucket, so a busy
+    address is spread over many tasks.
     """
+    micros = bucket_seconds * 1_000_000
     inc = current.where(F.col("address").isNotNull() & F.col("occ_date_time").isNotNull()).select(
         "address",
         F.col("incident_report_number").alias("report"),
         F.unix_micros("occ_date_time").alias("t"),
     )
-    inc = inc.withColumn("bucket", F.floor(F.col("t") / F.lit(window_seconds * 1_000_000)))
-    w = Window.partitionBy("address", "bucket").orderBy("t", "report")
-    inc = inc.withColumn("prev_t", F.lag("t").over(w))
-    last_of_bucket = inc.groupBy("address", (F.col("bucket") + 1).alias("bucket")).agg(F.max("t").alias("prior_t"))
-    linked = inc.join(last_of_bucket, ["address", "bucket"], "left").select(
+    inc = inc.withColumn("bucket", F.floor(F.col("t") / F.lit(micros)))
+    within = Window.partitionBy("address", "bucket").orderBy("t", "report")
+    inc = inc.withColumn("prev_t", F.lag("t").over(within))
+    buckets = inc.groupBy("address", "bucket").agg(F.max("t").alias("last_t"))
+    earlier = Window.partitionBy("address").orderBy("bucket")
+    prior = buckets.select("address", "bucket", F.lag("last_t").over(earlier).alias("prior_t"))
+    linked = inc.join(prior, ["address", "bucket"]).select(
         "address", "t", F.coalesce("prev_t", "prior_t").alias("before")
     )
     repeat = F.col("before").isNotNull() & (F.col("t") - F.col("before") <= window_seconds * 1_000_000)
