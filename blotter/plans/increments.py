@@ -21,6 +21,7 @@ from blotter.sources.catalog import (
     scan_table,
     table_exists,
 )
+from blotter.sources.fs import filesystem
 from blotter.sources.inputs import read_input, session_time_zone, work_root
 
 RUN_TABLE = "bronze_incidents_by_run"
@@ -76,25 +77,49 @@ def incremental_load_since_run(spark: SparkSession, source_dir: str, last_run_id
     return scan_table(spark, table, database).where(F.col("run_id") > F.lit(int(last_run_id)))
 
 
+def _data_files(folder: str) -> set[str]:
+    """Data files below ``folder``, as paths relative to it (none when it does not exist yet)."""
+    from pyarrow import fs as pafs
+
+    fs, base = filesystem(folder)
+    base = base.rstrip("/")
+    try:
+        infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+    except FileNotFoundError:
+        return set()
+    return {
+        i.path[len(base) + 1:]
+        for i in infos
+        if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
+    }
+
+
 def export_by_month(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write current incidents as one folder per report month; returns a summary per month.
+    """Write current incidents as one folder per report month; returns a summary per month written.
 
     Rows are range-partitioned on (month, report time) before the write, so a
     writer holds one contiguous slice and writes at most one file per month,
     and a busy month is spread over several writers. Only the months written
-    are replaced (dynamic partition overwrite).
+    are replaced (dynamic partition overwrite). The summary reads back exactly
+    the month folders this run replaced, found by comparing the folder's files
+    before and after the write.
     """
-    target = output_dir or f"{work_root(spark)}/exports/current_incidents_by_month"
+    target = (output_dir or f"{work_root(spark)}/exports/current_incidents_by_month").rstrip("/")
     current = latest_versions(read_input(spark, source_dir, "incident_reports"),
                               session_time_zone=session_time_zone(spark), with_versions=True, with_landing=True)
     current = current.drop("landed_runs", "page_offset")
     with_month = current.withColumn("month", F.trunc("rep_date", "month"))
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     laid_out = with_month.repartitionByRange(int(parts), F.col("month").asc_nulls_first(), F.col("rep_date_time"))
+    before = _data_files(target)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))
-    written = spark.read.parquet(target)
-    return written.groupBy(F.col("month").cast("date").alias("month")).agg(
+    written = sorted({path.rsplit("/", 1)[0] for path in _data_files(target) - before if "/" in path})
+    schema = "month date, rows bigint, min_rep_date_time timestamp, max_rep_date_time timestamp"
+    if not written:
+        return spark.createDataFrame([], schema)
+    exported = spark.read.option("basePath", target).parquet(*[f"{target}/{folder}" for folder in written])
+    return exported.groupBy(F.col("month").cast("date").alias("month")).agg(
         F.count("*").alias("rows"),
         F.min("rep_date_time").alias("min_rep_date_time"),
         F.max("rep_date_time").alias("max_rep_date_time"),
