@@ -68,7 +68,9 @@ def incremental_load_since_run(spark: SparkSession, source_dir: str, last_run_id
     newest = raw.agg(F.max("run_id").alias("m")).collect()[0]["m"]
     if newest is not None:
         typed = type_records(raw, spec, session_time_zone(spark), keep=["run_id"])
-        overwrite_partitions(sized(typed), table, "run_id", database)
+        # Rebalanced on the partition column: a run's rows go to few writers
+        # (few files per run), and adaptive execution splits an oversized run.
+        overwrite_partitions(typed.hint("rebalance", "run_id"), table, "run_id", database)
         _store_checkpoint(spark, state_table, source, newest, database)
     if not table_exists(spark, table, database):
         empty = type_records(read_input(spark, source_dir, "incident_reports").limit(0), spec,
