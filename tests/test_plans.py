@@ -52,3 +52,19 @@ def test_refresh_twice_gives_equal_tables(spark, data_root):
     assert now.exceptAll(again).count() == 0 and again.exceptAll(now).count() == 0
     assert now.where(F.col("incident_report_number").isNull()).count() == again.where(
         F.col("incident_report_number").isNull()).count()
+
+
+def test_hour_and_weekday_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from blotter.operators.reports import hour_weekday_counts
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        # 2024-03-10 was a Sunday; 03:30 UTC is still Saturday evening in Chicago.
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 3, 30, tzinfo=dt.timezone.utc),)], "occ_date_time timestamp")
+        row = hour_weekday_counts(df, "America/Chicago").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["weekday"], row["hour"], row["incidents"]) == (1, 3, 1)
