@@ -173,3 +173,18 @@ def test_misra_gries_summary_bounds():
     exact = {"A": 300, "B": 200, "C": 120}
     for a, c in exact.items():
         assert c - len(values) / 21 <= est.get(a, 0) <= c
+
+
+def test_newest_incidents_take_the_first_thousand_keys(spark, src):
+    from blotter.plans import loads
+
+    rows = typed_incidents(spark, src, False).select("rep_date_time", "incident_report_number").collect()
+
+    def order(r):
+        t, n = r["rep_date_time"], r["incident_report_number"]
+        return (t is None, -(t.timestamp()) if t is not None else 0, n is None, n if n is not None else 0)
+
+    want = [(r["rep_date_time"], r["incident_report_number"]) for r in sorted(rows, key=order)[:1000]]
+    got_rows = loads.newest_incidents(spark, src).collect()
+    got = [(r["rep_date_time"], r["incident_report_number"]) for r in got_rows]
+    assert got == want
