@@ -68,3 +68,20 @@ def test_hour_and_weekday_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row["weekday"], row["hour"], row["incidents"]) == (1, 3, 1)
+
+
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_root):
+    from tests.frames import rows_of_spark
+
+    src = f"{data_root}/sf0.001"
+    jobs = [loads.bronze_incidents, reports.hour_weekday_counts, reports.late_arrivals, reports.reporting_delay_stats]
+    baseline = [rows_of_spark(job(spark, src)) for job in jobs]
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        other = [rows_of_spark(job(spark, src)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert other == baseline
