@@ -103,3 +103,12 @@ def test_bronze_from_pages_fails_whole_and_keeps_old_table(spark, scratch, data_
     with pytest.raises(Exception):
         loads.bronze_from_pages(spark, bad_src)
     assert sorted(r["incident_report_number"] for r in spark.table("bronze_incidents").collect()) == [1, 2]
+
+
+def test_field_names_bind_case_sensitively(spark, scratch):
+    run_dir = fresh(scratch)
+    # Made-up record for the test, with a field name in the wrong case.
+    body = '[{"Address": "9 ELM ST", "ucr_code": "600"}]'
+    land_raw_pages(pages(spark, [(1, 1, 0, "a.json", T0, body)]), run_dir)
+    row = scan_json_pages(spark, run_dir).first()
+    assert row["address"] is None and row["ucr_code"] == "600"
