@@ -85,3 +85,11 @@ def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.ansi.enabled", ansi)
     assert other == baseline
+
+
+def test_incremental_run_filter_reaches_the_scan(spark, data_root):
+    from blotter.sources.inputs import read_input
+
+    raw = read_input(spark, f"{data_root}/sf0.001", "incident_reports").where(F.col("run_id") > F.lit(2024063006))
+    plan = plan_of(raw)
+    assert "PushedFilters" in plan and "GreaterThan(run_id,2024063006)" in plan
