@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.fs import qualified
+
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed input table, stored as ``<source_dir>/<name>.parquet``."""
@@ -35,7 +37,7 @@ def fresh_dir(spark: SparkSession, purpose: str, root: str | None = None) -> str
     """A new, never used folder path for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     base = (root or work_root(spark)).rstrip("/")
-    return f"{base}/{purpose}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+    return qualified(spark, f"{base}/{purpose}/run-{stamp}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
