@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from blotter.llm.columns import unused
+from blotter.llm.sketches import Bits, power_of_two, repeated_keys
 from blotter.sources.inputs import read_input
 
 # Shorter lines are never removed.
@@ -26,8 +27,6 @@ MIN_CODE_POINTS = 10
 # more unrepeated lines pass the filter, and the exact step sorts them out.
 BITS_PER_LINE = 8
 MIN_BITS, MAX_BITS = 1 << 16, 1 << 28
-# Tasks hand on their filters in segments of this many bytes.
-SEGMENT_BYTES = 1 << 16
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -44,73 +43,16 @@ def keys_of(text: bytes | None) -> set[bytes]:
     return keys
 
 
-class Bits:
-    """A Bloom filter with two hash functions."""
-
-    def __init__(self, data: np.ndarray):
-        self.data, self.mask = data, np.uint64(len(data) * 8 - 1)
-
-    def _places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for h in (hashes & self.mask, (hashes >> np.uint64(32)) & self.mask):
-            yield (h >> np.uint64(3)).astype(np.int64), np.left_shift(np.uint8(1), (h & np.uint64(7)).astype(np.uint8))
-
-    def add(self, hashes: np.ndarray) -> None:
-        for at, bit in self._places(hashes):
-            np.bitwise_or.at(self.data, at, bit)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), bool)
-        for at, bit in self._places(hashes):
-            found &= (self.data[at] & bit) != 0
-        return found
-
-
 def _hashes(keys) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64)
 
 
-def _fill(rows: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    once, twice = Bits(np.zeros(n_bytes, np.uint8)), Bits(np.zeros(n_bytes, np.uint8))
-    for batch in rows:
-        found, counts = np.unique(_hashes(k for text in batch.column(0).to_pylist() for k in keys_of(text)), return_counts=True)
-        twice.add(found[(counts > 1) | once.has(found)])
-        once.add(found)
-    yield from _segments({i: (once.data[i:i + SEGMENT_BYTES], twice.data[i:i + SEGMENT_BYTES]) for i in range(0, n_bytes, SEGMENT_BYTES)})
-
-
-def _segments(parts: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for i, (once, twice) in parts.items():
-        if once.any():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([i], pa.int64()), "once": [once.tobytes()], "twice": [twice.tobytes()]})
-
-
-def _merge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unite segments from many tasks: a key is seen twice if either side saw it twice or both saw it."""
-    parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in rows:
-        for i, *both in zip(*[c.to_pylist() for c in batch.columns]):
-            once, twice = (np.frombuffer(x, np.uint8) for x in both)
-            if i in parts:
-                o, t = parts[i]
-                once, twice = o | once, t | twice | (o & once)
-            parts[i] = once, twice
-    yield from _segments(parts)
-
-
 def repeated_filter(texts: DataFrame) -> Bits:
     """The filter of keys seen in two rows or more; its size is bounded by ``MAX_BITS``."""
     text = F.col(texts.columns[0])
     lines = texts.agg(F.sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1)).first()[0] or 1
-    n_bytes = min(MAX_BITS, max(MIN_BITS, 1 << (BITS_PER_LINE * lines - 1).bit_length())) // 8
-    schema = "segment long, once binary, twice binary"
-    n = min(n_bytes // SEGMENT_BYTES or 1, 64)
-    merged = (texts.select(text.cast("binary")).mapInArrow(lambda rows: _fill(rows, n_bytes), schema)
-              .repartition(n, "segment").mapInArrow(_merge, schema))
-    data = np.zeros(n_bytes, np.uint8)
-    for row in merged.select("segment", "twice").toLocalIterator():
-        part = np.frombuffer(row["twice"], np.uint8)
-        data[row["segment"]:row["segment"] + len(part)] = part
-    return Bits(data)
+    return repeated_keys(texts.select(text.cast("binary")), lambda batch: _hashes(k for t in batch.column(0).to_pylist() for k in keys_of(t)),
+                         power_of_two(BITS_PER_LINE * lines, MIN_BITS, MAX_BITS))
 
 
 def drop_repeated_lines(docs: DataFrame) -> tuple[DataFrame, str, str]:
