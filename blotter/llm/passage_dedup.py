@@ -89,6 +89,7 @@ class Plan:
                 for slot in np.flatnonzero(shared > GROUP_SIZE):
                     self.groups[level, slot], self.parts[slot] = total, -(-shared[slot] // GROUP_SIZE)
                     total += int(self.parts[slot])
+        self.total = total
 
     def group(self, prefixes: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
         found = np.full(len(codes), -1, np.int64)
@@ -111,7 +112,7 @@ def _words(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Iterator[n
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``starts``: places of windows that also start earlier, in one row or several per document.
+    """``doc_id`` and ``starts``: places of windows that also start earlier, for each document with any.
 
     Earlier means in a document with a smaller id, or further up in the same one.
     Rows that share an id count as one document seen again, and do not repeat
@@ -173,14 +174,24 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         first = np.repeat(first, np.diff(np.concatenate([first, [len(codes)]])))
         later = (ids != ids[first]) | (starts != starts[first])
         ids, starts = ids[later], starts[later]
+        # What was found goes back to documents in packets, one for each part of the ids.
+        parts = ids % plan.total
+        order = np.argsort(parts, kind="stable")
+        packets = np.split(order, np.flatnonzero(np.diff(parts[order])) + 1) if len(order) else []
+        return pa.table({"part": pa.array([parts[p[0]] for p in packets], pa.int64()), "ids": pa.array([ids[p].tobytes() for p in packets], pa.binary()),
+                         "starts": pa.array([starts[p].tobytes() for p in packets], pa.binary())})
+
+    def by_document(rows: pa.Table) -> pa.Table:
+        ids, starts = (np.concatenate([np.frombuffer(x, kind) for x in rows[c].to_pylist()]) for c, kind in (("ids", np.int64), ("starts", np.int32)))
         order = np.lexsort((starts, ids))
         ids, starts = ids[order], starts[order]
-        cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, np.int64)
+        cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([cuts, [len(ids)]]), pa.int32()), pa.array(starts))
         return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()), "starts": lists})
 
     dealt = texts.mapInArrow(deal, "group long, codes binary, ids binary, starts binary")
-    return dealt.groupBy("group").applyInArrow(subtree, "doc_id long, starts array<int>")
+    packets = dealt.groupBy("group").applyInArrow(subtree, "part long, ids binary, starts binary")
+    return packets.groupBy("part").applyInArrow(by_document, "doc_id long, starts array<int>")
 
 
 def drop_repeated_passages(docs: DataFrame) -> tuple[DataFrame, str, str]:
@@ -190,7 +201,7 @@ def drop_repeated_passages(docs: DataFrame) -> tuple[DataFrame, str, str]:
     kept, joined by single spaces, and the names of two columns added: words
     before, and words removed. Null texts stay null and have no words.
     """
-    found = find_repeats(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = find_repeats(docs)
     n_words, n_removed, starts = unused(docs, "n_words"), unused(docs, "n_removed"), unused(docs, "starts")
     at = [c.lower() for c in docs.columns].index("text")
 
