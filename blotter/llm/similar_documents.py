@@ -27,7 +27,7 @@ SHINGLE = 5
 PERCENT = 80
 # The filter sees shingles with codes below this share of the range. It must
 # exceed the share of shingles that similar sets may differ in.
-SEEN_SHARE = 0.35
+SEEN_SHARE = 0.3
 MIN_BITS, MAX_BITS = 1 << 16, 1 << 28
 # Slots for rough counts of shingles, which only decide their order.
 MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 22
@@ -112,7 +112,7 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Enough links between similar sets to connect all that similarity connects."""
-    members = sets.join(clusters, "id")
+    members = sets.select("id", "n").join(clusters, "id")
     weights = members.groupBy("component").agg(F.sum("n").alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0] or 0
     shared = total // TREE_SHINGLES + 1
@@ -137,7 +137,9 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
                     b.append(ids[low + j])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return split.select(task.alias("task"), "component", "id", "codes").groupBy("task").applyInArrow(lambda rows: join(rows.drop_columns(["task"])), "a long, b long")
+    # Sets travel once, to their tasks: where each one goes is settled on rows without them.
+    places = broadcast_if_small(split.select(task.alias("task"), "component", "id").checkpoint())
+    return sets.select("id", "codes").join(places, "id").select("task", "component", "id", "codes").groupBy("task").applyInArrow(lambda rows: join(rows.drop_columns(["task"])), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
