@@ -29,7 +29,6 @@ MAX_EPOCHS = 4
 # taken over ranges, and over single documents only in the range that holds the cut.
 ORDER_RANGES = 4096
 
-DOMAINS = F.when(F.length("text") < 1_000, "notes").when(F.length("text") < 10_000, "articles").otherwise("books")
 CORPUS_WEIGHTS = {("notes",): 1.0, ("articles",): 3.0, ("books",): 2.0, **{(d, "en"): 2.0 for d in ("notes", "articles", "books")}}
 
 
@@ -130,7 +129,8 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
 
 def corpus_levels() -> dict[str, Column]:
     """The tree used for the whole corpus: kind of text by length, language, source."""
-    return {"domain": DOMAINS, "lang": F.col("lang"), "source": F.col("source")}
+    domain = F.when(F.length("text") < 1_000, "notes").when(F.length("text") < 10_000, "articles").otherwise("books")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

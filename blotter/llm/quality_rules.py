@@ -128,7 +128,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
 def _cover(rows: DataFrame) -> list[list[Condition]]:
     steps = F.array(*[F.lit(i / THRESHOLDS_PER_FEATURE) for i in range(1, THRESHOLDS_PER_FEATURE)])
     cuts = rows.agg(*[F.percentile_approx(F.col("f")[f], steps, 10_000).alias(f) for f in FEATURES]).first()
-    thresholds = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    # Thresholds lie half way between typical values, clear of either side.
+    values = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    thresholds = {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
     rules: list[list[Condition]] = []
     left = rows
     while len(rules) < MAX_RULES:
@@ -161,9 +163,7 @@ def _grow(rows: DataFrame, thresholds: dict[str, list[float]]) -> list[Condition
             (F.when(F.col("f")[f] >= t, 1).otherwise(0) for t in ts), F.lit(0)).alias("bin")) for f, ts in thresholds.items()])
         counts = (covered.select("junk", F.explode(bins).alias("b")).groupBy("b.feature", "b.bin")
                   .agg(F.sum("junk").alias("junk"), F.sum(1 - F.col("junk")).alias("good")).collect())
-        first = next(iter(thresholds))
-        junk = sum(r["junk"] for r in counts if r["feature"] == first)
-        good = sum(r["good"] for r in counts if r["feature"] == first)
+        junk, good = (sum(r[kind] for r in counts) // len(thresholds) for kind in ("junk", "good"))
         if junk < MIN_COVERED or not good:
             break
 
