@@ -25,7 +25,7 @@ MAX_LABELLED = 20_000
 MAX_RULES = 8
 MAX_CONDITIONS = 3
 # A rule must be right for this share of the held-back rows it covers.
-MIN_PRECISION = 0.9
+MIN_PRECISION = 0.95
 # ... and cover at least this many of the rows it was grown on.
 MIN_COVERED = 5
 THRESHOLDS_PER_FEATURE = 24
