@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # number. Shapes are checked before casting, so junk never reaches the cast.
 _PLAIN_INTEGER = r"^\s*[+-]?\d+\s*\z"
 _DECIMAL_SHAPE = r"^\s*[+-]?(\d+\.\d*|\.\d+)\s*\z"
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _DECIMAL = r"^(\s*[+-]?)(\d*)\.\d*(\s*)\z"
 
 # A calendar date at the very start, alone or followed by 'T' or a space.
@@ -52,8 +53,9 @@ def to_integer(c: Column | str, wide: bool = False) -> Column:
 
 
 def to_float(c: Column | str) -> Column:
-    """Text to the nearest 32-bit float."""
-    return _col(c).try_cast("float")
+    """Decimal text to the nearest 32-bit float; other text, such as ``NaN`` or ``1.5f``, gives NULL."""
+    s = _col(c)
+    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("float"))
 
 
 def to_date(c: Column | str) -> Column:

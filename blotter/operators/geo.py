@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.graph import connected_components
 from blotter.operators.reports import geo_grid_counts, scalar
 from blotter.sources.inputs import ensure_checkpoint_dir
 
@@ -23,38 +24,17 @@ def hot_cells(cells: DataFrame, factor: float = 1.5) -> DataFrame:
     return fixed.where(F.col("incidents") >= F.lit(factor * mean))
 
 
-def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_regions(cells: DataFrame) -> DataFrame:
     """Label each cell with the smallest (cell_lat, cell_lon) of its connected region.
 
-    Cells touching in any of the eight directions are connected. Labels
-    propagate as minimums over neighbours, one join and aggregation per round,
-    until no label changes; each round's labels are checkpointed to cut the
-    lineage.
+    Cells touching in any of the eight directions are connected.
     """
-    ensure_checkpoint_dir(cells.sparkSession)
-    steps = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db")) for a in NEIGHBOUR_STEPS for b in NEIGHBOUR_STEPS])
-    near = cells.select("cell_lat", "cell_lon", F.explode(steps).alias("s")).select(
-        F.col("cell_lat").alias("a_lat"), F.col("cell_lon").alias("a_lon"),
-        (F.col("cell_lat") + F.col("s.da")).alias("b_lat"), (F.col("cell_lon") + F.col("s.db")).alias("b_lon"),
-    )
-    keys = cells.select(F.col("cell_lat").alias("b_lat"), F.col("cell_lon").alias("b_lon"))
-    edges = near.join(keys, ["b_lat", "b_lon"]).checkpoint()
-    labels = cells.select("cell_lat", "cell_lon", F.struct("cell_lat", "cell_lon").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        incoming = edges.join(
-            labels.select(F.col("cell_lat").alias("b_lat"), F.col("cell_lon").alias("b_lon"), "label"),
-            ["b_lat", "b_lon"],
-        )
-        updated = incoming.groupBy(F.col("a_lat").alias("cell_lat"), F.col("a_lon").alias("cell_lon")).agg(
-            F.min("label").alias("label")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), ["cell_lat", "cell_lon"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    own = F.struct("cell_lat", "cell_lon")
+    steps = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db")) for a in NEIGHBOUR_STEPS for b in NEIGHBOUR_STEPS if (a, b) > (0, 0)])
+    near = cells.select(own.alias("a"), F.explode(steps).alias("s")).select("a", F.struct(
+        (F.col("a.cell_lat") + F.col("s.da")).alias("cell_lat"), (F.col("a.cell_lon") + F.col("s.db")).alias("cell_lon")).alias("b"))
+    regions = connected_components(near.join(cells.select(own.alias("b")), "b").select("a", "b"))
+    return cells.join(regions, own == F.col("id"), "left").select("cell_lat", "cell_lon", F.coalesce("component", own).alias("label"))
 
 
 def hotspot_regions(current: DataFrame, factor: float = 1.5) -> DataFrame:

@@ -75,20 +75,20 @@ def weekly_class_counts(current: DataFrame, code_classes: DataFrame) -> DataFram
     ).agg(F.count("*").alias("incidents"))
 
 
-def forecast_weekly(counts: DataFrame, horizon: int = 8, history: int = 26) -> DataFrame:
-    """Per class, a linear trend over its last ``history`` weeks extended ``horizon`` weeks.
+def forecast_weekly(counts: DataFrame, horizon: int = 8) -> DataFrame:
+    """Per class, a linear trend over all its weeks extended ``horizon`` weeks past the last week of any class.
 
     Missing weeks count 0. The fit uses Spark's regression aggregates, one
     row per class; forecasts are clipped at zero.
     """
-    spans = counts.groupBy("code_crime_type").agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    last = counts.agg(F.max("week")).first()[0]
+    spans = counts.groupBy("code_crime_type").agg(F.min("week").alias("first"), F.lit(last).cast("date").alias("last"))
     calendar = spans.select("code_crime_type", "last", F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week"))
     filled = calendar.join(counts, ["code_crime_type", "week"], "left").select(
         "code_crime_type", "week", "last", F.coalesce("incidents", F.lit(0)).cast("double").alias("y")
     )
     t = (F.datediff("week", "last") / 7).cast("double")
-    recent = filled.withColumn("t", t).where(F.col("t") > -history)
-    fit = recent.groupBy("code_crime_type", "last").agg(
+    fit = filled.withColumn("t", t).groupBy("code_crime_type", "last").agg(
         F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"), F.avg("y").alias("mean")
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
@@ -101,6 +101,6 @@ def forecast_weekly(counts: DataFrame, horizon: int = 8, history: int = 26) -> D
     )
 
 
-def incident_volume_forecast(current: DataFrame, code_classes: DataFrame, horizon: int = 8, history: int = 26) -> DataFrame:
-    return forecast_weekly(weekly_class_counts(current, code_classes), horizon, history)
+def incident_volume_forecast(current: DataFrame, code_classes: DataFrame, horizon: int = 8) -> DataFrame:
+    return forecast_weekly(weekly_class_counts(current, code_classes), horizon)
 

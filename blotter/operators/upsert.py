@@ -16,18 +16,16 @@ partitions is repaired by running it again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import BRONZE_INCIDENT_COLUMNS
-from blotter.sources.catalog import create_table, new_version_path, overwrite_partitions, scan_table, table_exists
-from blotter.sources.fs import filesystem
+from blotter.sources.catalog import create_table, drop_table, overwrite_partitions, scan_table, table_exists
 
 KEY = "incident_report_number"
 CURRENT_TABLE = "current_incidents"
 RANGE_COLUMN = "report_range"
+MERGE_SUFFIX = "__merged_ranges"
 DEFAULT_RANGE_WIDTH = 1_000_000
 _ORDER = ("fetched_at", "run_id", "page_offset")
 PAYLOAD = tuple(name for name, _ in BRONZE_INCIDENT_COLUMNS if name != KEY)
@@ -63,20 +61,27 @@ def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database:
         create_table(first, table, database, [RANGE_COLUMN])
         return current_table(spark, table, database)
     # The distinct ranges of one batch: bounded by the key span over the width.
+    _finish_merge(spark, table, database)
     touched = [r[0] for r in _with_range(incoming, range_width).select(RANGE_COLUMN).distinct().collect()]
     stored = scan_table(spark, table, database).where(F.col(RANGE_COLUMN).isin(touched)).select(*STORED_COLUMNS)
     merged = _with_range(merge_versions(stored.unionByName(incoming)), range_width)
-    staging = f"{new_version_path(spark, table, database)}-merge-{uuid.uuid4().hex[:8]}"
-    merged.hint("rebalance").write.parquet(staging)
-    try:
-        overwrite_partitions(spark.read.parquet(staging).select(*STORED_COLUMNS, RANGE_COLUMN), table, RANGE_COLUMN,
-                             database)
-    finally:
-        fs, path = filesystem(staging)
-        fs.delete_dir(path)
+    create_table(merged.select(*STORED_COLUMNS, RANGE_COLUMN).hint("rebalance"), f"{table}{MERGE_SUFFIX}", database)
+    _finish_merge(spark, table, database)
     return current_table(spark, table, database)
 
 
+def _finish_merge(spark: SparkSession, table: str, database: str | None) -> None:
+    """Move merged ranges into the table.
+
+    They stay in a table of their own until that is done, so a merge that
+    stopped half way loses nothing: the next one starts by finishing it.
+    """
+    merged = f"{table}{MERGE_SUFFIX}"
+    if table_exists(spark, merged, database):
+        overwrite_partitions(scan_table(spark, merged, database), table, RANGE_COLUMN, database)
+        drop_table(spark, merged, database)
+
+
 def current_table(spark: SparkSession, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
     stored = scan_table(spark, table, database)
     return stored.select(*[c for c in RESULT_COLUMNS if c != "versions"], F.size("landed_runs").alias("versions"))

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.sources.fs import filesystem
 
 _WRITTEN_HERE: set[str] = set()
+# The last replaced version of each table.
+_RETIRED: dict[str, str] = {}
 
 
 def qualified(name: str, database: str | None = None) -> str:
@@ -104,6 +106,26 @@ def _drop(spark: SparkSession, name: str) -> None:
         _WRITTEN_HERE.discard(_normal(location))
 
 
+def drop_table(spark: SparkSession, table: str, database: str | None = None) -> None:
+    _drop(spark, qualified(table, database))
+
+
+def _retire(spark: SparkSession, target: str, old: str) -> None:
+    """Forget a replaced table but keep its files, so that results read from it stay readable.
+
+    Of the versions that this process wrote, the one before is removed now.
+    """
+    location = table_location(spark, old)
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+    previous = _RETIRED.pop(target, None)
+    if previous in _WRITTEN_HERE:
+        fs, path = filesystem(previous)
+        fs.delete_dir(path)
+        _WRITTEN_HERE.discard(previous)
+    if location:
+        _RETIRED[target] = _normal(location)
+
+
 @dataclass
 class StagedWrite:
     """A group of table replacements that commit together or not at all."""
@@ -127,19 +149,30 @@ class StagedWrite:
         return staging
 
     def commit(self) -> None:
-        """Swap every staged table into place, then drop the replaced ones."""
+        """Swap every staged table into place, or none: a failed swap is undone."""
+        done: list[tuple[str, str]] = []
         retired = []
-        for staging, target in self._staged:
-            if self.spark.catalog.tableExists(target):
-                old = f"{target}__retired_{uuid.uuid4().hex[:12]}"
-                self.spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
-                retired.append(old)
-            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-            # Reads planned before the swap may have cached the old file listing.
-            self.spark.catalog.refreshTable(target)
+        try:
+            for staging, target in self._staged:
+                if self.spark.catalog.tableExists(target):
+                    old = f"{target}__retired_{uuid.uuid4().hex[:12]}"
+                    self._rename(target, old, done)
+                    retired.append((target, old))
+                self._rename(staging, target, done)
+                # Reads planned before the swap may have cached the old file listing.
+                self.spark.catalog.refreshTable(target)
+        except BaseException:
+            for before, after in reversed(done):
+                self.spark.sql(f"ALTER TABLE {after} RENAME TO {before}")
+            self.abort()
+            raise
         self._staged.clear()
-        for old in retired:
-            _drop(self.spark, old)
+        for target, old in retired:
+            _retire(self.spark, target, old)
+
+    def _rename(self, before: str, after: str, done: list[tuple[str, str]]) -> None:
+        self.spark.sql(f"ALTER TABLE {before} RENAME TO {after}")
+        done.append((before, after))
 
     def abort(self) -> None:
         for staging, _ in self._staged:
