@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +30,20 @@ QUARANTINE_TABLE = "incident_quarantine"
 DEFAULT_LAST_RUN = 2024063006
 
 
-def stored_checkpoint(spark: SparkSession, state_table: str, source: str, database: str | None = None) -> int | None:
-    """The greatest run loaded from ``source``, or None before the first load."""
+def stored_checkpoint(spark: SparkSession, state_table: str, source: str, database: str | None = None) -> tuple[str, int, int] | None:
+    """The target table of ``source`` and its loaded runs: those after the first number, up to the second."""
     if not table_exists(spark, state_table, database):
         return None
     row = scan_table(spark, state_table, database).where(F.col("source") == source).agg(
-        F.max("last_run_id").alias("m")
+        F.max("target").alias("target"), F.min("after_run_id").alias("low"), F.max("last_run_id").alias("high")
     ).collect()[0]
-    return row["m"]
+    return None if row["target"] is None else (row["target"], row["low"], row["high"])
 
 
-def _store_checkpoint(spark: SparkSession, state_table: str, source: str, last_run_id: int, database: str | None) -> None:
+def _store_checkpoint(spark: SparkSession, state_table: str, source: str, target: str, low: int, high: int, database: str | None) -> None:
     row = spark.createDataFrame(
-        [(source, int(last_run_id), datetime.now(timezone.utc))], "source string, last_run_id bigint, stored_at timestamp"
+        [(source, target, int(low), int(high), datetime.now(timezone.utc))],
+        "source string, target string, after_run_id bigint, last_run_id bigint, stored_at timestamp",
     )
     if table_exists(spark, state_table, database):
         row.write.insertInto(qualified(state_table, database))
@@ -51,32 +53,40 @@ def _store_checkpoint(spark: SparkSession, state_table: str, source: str, last_r
 
 def incremental_load_since_run(spark: SparkSession, source_dir: str, last_run_id: int = DEFAULT_LAST_RUN,
                                table: str = RUN_TABLE, database: str | None = None) -> DataFrame:
-    """Append typed records of runs after the last loaded run; safe to restart at any point.
+    """Append typed records of runs after ``last_run_id`` that are not loaded yet; safe to restart at any point.
 
     The target is partitioned by run, and each load overwrites exactly the run
     partitions it holds, so a load repeated after a stop cannot duplicate
     rows. The greatest loaded run is stored only after the append commits;
-    the next load resumes from it. The run filter reaches the Parquet scan.
-    Returns the target's rows of runs after ``last_run_id``.
+    the next load resumes from it, and also fetches earlier runs if asked for
+    them. The first source fills ``table``, each further one a table of its own.
+    Returns this source's rows of runs after ``last_run_id``.
     """
     state_table = f"{table}_load_state"
     source = source_dir.rstrip("/")
-    resume_from = stored_checkpoint(spark, state_table, source, database)
-    start = last_run_id if resume_from is None else resume_from
+    state = stored_checkpoint(spark, state_table, source, database)
+    if state is None:
+        first = not table_exists(spark, state_table, database)
+        state = table if first else f"{table}_{zlib.crc32(source.encode()):08x}", int(last_run_id), int(last_run_id)
+        # Claims the table for this source before any row is written.
+        _store_checkpoint(spark, state_table, source, *state, database)
+    target, low, high = state
+    run = F.col("run_id")
     spec = spec_from_docs(read_input(spark, source_dir, "column_docs"), INCIDENT_TABLE)
-    raw = read_input(spark, source_dir, "incident_reports").where(F.col("run_id") > F.lit(int(start)))
+    reports = read_input(spark, source_dir, "incident_reports")
+    raw = reports.where((run > F.lit(int(last_run_id))) & ((run > F.lit(high)) | (run <= F.lit(low))))
     newest = raw.agg(F.max("run_id").alias("m")).collect()[0]["m"]
     if newest is not None:
         typed = type_records(raw, spec, session_time_zone(spark), keep=["run_id"])
         # Rebalanced on the partition column: a run's rows go to few writers
         # (few files per run), and adaptive execution splits an oversized run.
-        overwrite_partitions(typed.hint("rebalance", "run_id"), table, "run_id", database)
-        _store_checkpoint(spark, state_table, source, newest, database)
-    if not table_exists(spark, table, database):
-        empty = type_records(read_input(spark, source_dir, "incident_reports").limit(0), spec,
-                             session_time_zone(spark), keep=["run_id"])
-        return empty
-    return scan_table(spark, table, database).where(F.col("run_id") > F.lit(int(last_run_id)))
+        overwrite_partitions(typed.hint("rebalance", "run_id"), target, "run_id", database)
+        # Runs between an earlier load and a later start are not loaded: the stored range must not cover them.
+        if last_run_id <= high:
+            _store_checkpoint(spark, state_table, source, target, min(low, int(last_run_id)), max(high, newest), database)
+    if not table_exists(spark, target, database):
+        return type_records(reports.limit(0), spec, session_time_zone(spark), keep=["run_id"])
+    return scan_table(spark, target, database).where(run > F.lit(int(last_run_id)))
 
 
 def _data_files(folder: str) -> set[str]:

@@ -24,6 +24,14 @@ def test_incremental_load_restarts_without_repeats(spark, data_root):
     assert third.count() == expected
 
 
+def test_incremental_load_of_earlier_runs_and_of_two_sources(spark, data_root):
+    table = f"by_run_{uuid.uuid4().hex[:6]}"
+    small, large = f"{data_root}/sf0.001", f"{data_root}/sf0.01"
+    for src, start in [(small, 2024063006), (small, 2024010106), (large, 2024063006), (small, 2024063006), (small, 0), (large, 2024090106), (large, 0)]:
+        expected = spark.read.parquet(f"{src}/incident_reports.parquet").where(F.col("run_id") > start).count()
+        assert increments.incremental_load_since_run(spark, src, start, table=table).count() == expected
+
+
 def test_export_by_month_partitions(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
     out_dir = f"{scratch}/export-{uuid.uuid4().hex[:6]}"
