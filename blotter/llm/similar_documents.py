@@ -1,10 +1,10 @@
 """Near-duplicate documents: an exact join of word-shingle sets by Jaccard similarity.
 
-Most documents have no near-duplicate. A filter over all shingles shows which
-ones have too many shingles of their own to be similar to anything. The sets of
-the others, equal ones united, are ordered from rare to common shingles; similar
-sets share one of their first, which gathers them into clusters. Within a
-cluster, a prefix tree finds the similar sets.
+Most documents have no near-duplicate. Comparing a fixed share of all shingles
+shows which ones have too many of their own to be similar to anything. The sets
+of the others, equal ones united, are ordered from rare to common shingles;
+similar sets share one of their first, which gathers them into clusters. Within
+a cluster, a prefix tree finds the similar sets.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.set_trie import SetTrie
-from blotter.llm.sketches import power_of_two, repeated_keys, rough_counts
+from blotter.llm.sketches import power_of_two, rough_counts
 from blotter.llm.words import WordHashes, mixed, window_codes
 from blotter.operators.enrich import broadcast_if_small
 from blotter.operators.graph import connected_components
@@ -25,10 +26,17 @@ from blotter.sources.inputs import ensure_checkpoint_dir, read_input
 
 SHINGLE = 5
 PERCENT = 80
-# The filter sees shingles with codes below this share of the range. It must
-# exceed the share of shingles that similar sets may differ in.
+# Candidates are found by shingles with codes below this share of the range. It
+# must exceed the share of shingles that similar sets may differ in.
 SEEN_SHARE = 0.3
-MIN_BITS, MAX_BITS = 1 << 16, 1 << 28
+# Documents noted together, and the holder of a code that several of them have.
+SLICE, SHARED = 1000, 0xFFFF
+# Text whose low shingles are compared in one task, and the fewest such tasks.
+BUCKET_BYTES, MIN_BUCKETS = 1 << 26, 24
+# Candidates (an id and 24 bytes each) that may be sent to every task.
+BROADCAST_ROWS = 200_000
+NOTES = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "missing": pa.int64(), "slice": pa.int64(), "place": pa.int64(),
+         "bucket": pa.int64(), "codes": pa.binary(), "holders": pa.binary()}
 # Slots for rough counts of shingles, which only decide their order.
 MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 22
 # Shingles that one prefix tree may hold; larger clusters are joined in blocks.
@@ -47,43 +55,84 @@ def _binary_sets(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in batch.column(column).to_pylist()]
 
 
-def _candidate_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """doc_id and n_shingles of all documents; those that may have a partner also get a digest and their set.
+def _noted(texts: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """A row for every document, and packets of its low shingle codes to compare with other tasks.
 
-    The first of equal sets in a batch carries the set for all.
+    ``missing`` says how many low shingles must still turn up elsewhere before
+    the document can be similar to another. A packet holds the codes of one
+    slice of documents that fall into one bucket, each code once.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     limit = np.uint64(int(SEEN_SHARE * 2**64))
-    low_part = lambda codes: codes[:np.searchsorted(codes, limit)]
-
-    def seen(batch: pa.RecordBatch) -> np.ndarray:
-        hashes = WordHashes()
-        return np.concatenate([np.zeros(0, np.uint64), *(low_part(shingles(t.as_py(), hashes)) for t in batch.column(1))])
-
-    repeated = repeated_keys(texts, seen, power_of_two(size // 4, MIN_BITS, MAX_BITS))
 
-    def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def note(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
+        for batch in rows:
+            for start in range(0, batch.num_rows, SLICE):
+                part, number = batch.slice(start, SLICE), number + 1
+                sets = [shingles(text.as_py(), hashes) for text in part.column(1)]
+                sizes = np.array([len(s) for s in sets])
+                low = [s[:np.searchsorted(s, limit)] for s in sets]
+                owners = np.repeat(np.arange(len(sets)), [len(x) for x in low])
+                codes, first, place, counts = np.unique(np.concatenate(low), return_index=True, return_inverse=True, return_counts=True)
+                own = np.bincount(owners[counts[place] == 1], minlength=len(sets))
+                missing = np.maximum(own - (100 - percent) * sizes // 100, 0)
+                yield _rows(len(sets), doc_id=part.column(0), n_shingles=sizes, digest=[_digest(s) for s in sets], missing=missing, slice=np.full(len(sets), number), place=np.arange(len(sets)))
+                holders = np.where(counts > 1, SHARED, owners[first]).astype(np.uint16)
+                bucket = (codes & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                groups = [g for g in np.split(order, cuts) if len(g)]
+                yield _rows(len(groups), slice=np.full(len(groups), number), bucket=[bucket[g[0]] for g in groups],
+                            codes=[(codes[g] >> np.uint64(32)).astype(np.uint32).tobytes() for g in groups], holders=[holders[g].tobytes() for g in groups])
+
+    return texts.mapInArrow(note, ", ".join(f"{name} {'binary' if kind == pa.binary() else 'long'}" for name, kind in NOTES.items()))
+
+
+def _rows(n: int, **columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], kind) if c in columns else pa.nulls(n, kind) for c, kind in NOTES.items()], list(NOTES))
+
+
+def _digest(codes: np.ndarray) -> bytes | None:
+    return np.array([codes.sum(), np.bitwise_xor.reduce(mixed(codes + np.uint64(1))), len(codes)], np.uint64).tobytes() if len(codes) else None
+
+
+def _found_elsewhere(packets: pa.Table) -> pa.Table:
+    """How many codes of each document in one bucket also occur in other slices."""
+    codes = [np.frombuffer(x, np.uint32) for x in packets["codes"].to_pylist()]
+    holders = np.concatenate([np.frombuffer(x, np.uint16) for x in packets["holders"].to_pylist()]).astype(np.int64)
+    of_slice = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
+    _, place, counts = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    met = (counts[place] > 1) & (holders != SHARED)
+    docs, found = np.unique(of_slice[met] << 16 | holders[met], return_counts=True)
+    return pa.table({"slice": pa.array(packets["slice"].to_numpy()[docs >> 16], pa.int64()), "place": pa.array(docs & 0xFFFF, pa.int64()), "found": pa.array(found, pa.int64())})
+
+
+def _candidates(noted: DataFrame) -> DataFrame:
+    """``id``, ``digest`` and ``n`` of each distinct shingle set that may have a partner."""
+    packets = noted.where("bucket is not null").select("bucket", "slice", "codes", "holders")
+    found = packets.groupBy("bucket").applyInArrow(lambda rows: _found_elsewhere(rows), "slice long, place long, found long")
+    found = found.groupBy("slice", "place").agg(F.sum("found").alias("found"))
+    docs = noted.where("bucket is null and digest is not null and doc_id is not null")
+    return (docs.join(found, ["slice", "place"], "left").where("missing <= coalesce(found, 0)")
+            .groupBy("digest").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n")))
+
+
+def _sets(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``id``, ``n`` and the shingle codes of the candidates, from their texts."""
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in rows:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                sizes, digests, sets, known = [], [], [], set()
-                for text in part.column(1):
-                    codes = shingles(text.as_py(), hashes)
-                    low = low_part(codes)
-                    own = len(low) - np.count_nonzero(repeated.has(low))
-                    digest = None
-                    if len(codes) and 100 * own <= (100 - percent) * len(codes):
-                        digest = np.array([codes.sum(), np.bitwise_xor.reduce(mixed(codes + np.uint64(1))), len(codes)], np.uint64).tobytes()
-                    sizes.append(len(codes))
-                    digests.append(digest)
-                    sets.append(codes.tobytes() if digest and digest not in known else None)
-                    known.add(digest)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sets, pa.binary())],
-                                                 ["doc_id", "n_shingles", "digest", "codes"])
-
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, codes binary")
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                sets = [shingles(text.as_py(), hashes) for text in part.column(2)]
+                # Another text may have the same document id.
+                same = [i for i, (s, digest) in enumerate(zip(sets, part.column(1).to_pylist())) if _digest(s) == digest]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(same, pa.int64())), pa.array([len(sets[i]) for i in same], pa.int64()),
+                                                  pa.array([sets[i].tobytes() for i in same], pa.binary())], ["id", "n", "codes"])
+
+    wanted = broadcast_if_small(candidates.select("id", "digest"), BROADCAST_ROWS)
+    return texts.join(wanted, F.col("doc_id") == F.col("id")).select("id", "digest", "text").mapInArrow(read, "id long, n long, codes binary")
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
@@ -151,14 +200,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     gives one row; rows without an id stay alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    described = _candidate_sets(docs, percent).checkpoint()
-    with_sets = described.where("digest is not null and doc_id is not null")
-    sets = with_sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"), F.max("codes").alias("codes")).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    noted = _noted(texts, percent, max(MIN_BUCKETS, size // BUCKET_BYTES)).checkpoint()
+    candidates = _candidates(noted).checkpoint()
+    sets = _sets(texts, candidates).checkpoint()
     groups = connected_components(_links(sets, _clusters(sets, percent), percent))
-    found = sets.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
-    # Documents without candidates pass through the join under keys of their own.
-    light = described.select("doc_id", "n_shingles", F.coalesce("digest", F.col("doc_id").cast("string").cast("binary")).alias("digest"))
-    return light.join(found, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = candidates.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    # Documents without shingles pass through the join under keys of their own.
+    light = noted.where("bucket is null").select("doc_id", "n_shingles", F.coalesce("digest", F.col("doc_id").cast("string").cast("binary")).alias("digest"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return light.join(found, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
