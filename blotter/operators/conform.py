@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from blotter.functions.convert import convert, with_comment
 from blotter.schema import BRONZE_INCIDENT_COLUMNS, ColumnSpec, default_spec
 
-# column_docs is a fixed-size description table; anything beyond this many
-# rows is not a column description table.
-_MAX_DOC_ROWS = 10_000
-
 
 def spec_from_docs(column_docs: DataFrame | None, table_name: str = "bronze_incidents",
                    fallback: tuple[tuple[str, str], ...] = BRONZE_INCIDENT_COLUMNS) -> list[ColumnSpec]:
@@ -28,11 +24,8 @@ def spec_from_docs(column_docs: DataFrame | None, table_name: str = "bronze_inci
         column_docs.where(F.col("table_name") == table_name)
         .select("column_name", "position", "data_type", "comment")
         .dropDuplicates(["column_name"])
-        .limit(_MAX_DOC_ROWS + 1)
         .collect()
     )
-    if len(rows) > _MAX_DOC_ROWS:
-        raise ValueError(f"column descriptions for {table_name} exceed {_MAX_DOC_ROWS} rows")
     if not rows:
         raise ValueError(f"no column descriptions for table {table_name}")
     rows.sort(key=lambda r: (r["position"], r["column_name"]))
@@ -63,7 +56,3 @@ def type_records(raw: DataFrame, spec: Sequence[ColumnSpec] | None = None, sessi
     """
     spec = list(spec) if spec is not None else default_spec()
     return raw.select(*typed_columns(spec, session_time_zone), *[F.col(k) for k in keep])
-
-
-def bronze_column_names(spec: Sequence[ColumnSpec] | None = None) -> list[str]:
-    return [c.name for c in (spec if spec is not None else default_spec())]

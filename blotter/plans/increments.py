@@ -109,7 +109,7 @@ def _data_files(folder: str) -> set[str]:
 def export_by_month(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write current incidents as one folder per report month; returns a summary per month written.
 
-    Rows are range-partitioned on (month, report time) before the write, so a
+    Rows are range-partitioned on (month, report time, report number) before the write, so a
     writer holds one contiguous slice and writes at most one file per month,
     and a busy month is spread over several writers. Only the months written
     are replaced (dynamic partition overwrite). The summary reads back exactly
@@ -121,8 +121,8 @@ def export_by_month(spark: SparkSession, source_dir: str, output_dir: str | None
                               session_time_zone=session_time_zone(spark), with_versions=True, with_landing=True)
     current = current.drop("landed_runs", "page_offset")
     with_month = current.withColumn("month", F.trunc("rep_date", "month"))
-    parts = spark.conf.get("spark.sql.shuffle.partitions")
-    laid_out = with_month.repartitionByRange(int(parts), F.col("month").asc_nulls_first(), F.col("rep_date_time"))
+    # Without a fixed number of partitions, adaptive execution sizes them.
+    laid_out = with_month.repartitionByRange(F.col("month").asc_nulls_first(), F.col("rep_date_time"), F.col("incident_report_number"))
     before = _data_files(target)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))

@@ -18,7 +18,7 @@ from blotter.operators.layout import DEFAULT_ROWS_PER_FILE, compact_table, write
 from blotter.operators.skipping import read_matching, record_file_ranges
 from blotter.schema import OFFENSE_CODE_COLUMNS
 from blotter.sources.catalog import StagedWrite, scan_table
-from blotter.sources.code_csv import file_checks, read_code_file
+from blotter.sources.code_csv import file_checks, read_code_file, read_csv_file
 from blotter.sources.inputs import fresh_dir, read_input, session_time_zone
 from blotter.sources.json_pages import land_raw_pages as land_pages
 from blotter.sources.json_pages import quarantine_bad_pages as split_bad_pages
@@ -29,6 +29,7 @@ CODE_TABLE = "bronze_offense_codes"
 INCIDENT_CLUSTER_KEYS = ("rep_date", "ucr_code", "crime_type")
 CODE_CLUSTER_KEYS = ("apd_code",)
 CODE_FILE = "offense_codes.csv"
+PAGE_RECORD_TABLE = "page_records"
 
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,6 +126,21 @@ def refresh_all(spark: SparkSession, source_dir: str | None = None, database: st
                          session_time_zone(spark))
     codes = read_code_file(load(code_lines_path, "code_file_lines"), CODE_FILE,
                            spec_from_docs(docs, CODE_TABLE, OFFENSE_CODE_COLUMNS))
+    return _refresh(spark, typed, codes, database, rows_per_file)
+
+
+def refresh_from_files(spark: SparkSession, pages_dir: str, codes_path: str, column_docs: DataFrame | None = None,
+                       database: str | None = None, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
+    """``refresh_all`` from downloads: a folder of JSON page files and the code list as CSV.
+
+    Both are read strictly; a malformed file leaves both tables as they were.
+    """
+    typed = type_records(scan_pages(spark, pages_dir), spec_from_docs(column_docs, INCIDENT_TABLE), session_time_zone(spark))
+    codes = read_csv_file(spark, codes_path, spec_from_docs(column_docs, CODE_TABLE, OFFENSE_CODE_COLUMNS))
+    return _refresh(spark, typed, codes, database, rows_per_file)
+
+
+def _refresh(spark: SparkSession, typed: DataFrame, codes: DataFrame, database: str | None, rows_per_file: int) -> DataFrame:
     with StagedWrite(spark, database) as staged:
         _stage_codes(staged, codes)
         _stage_incidents(staged, typed, rows_per_file, None)
@@ -162,11 +178,14 @@ def bronze_from_pages(spark: SparkSession, source_dir: str, database: str | None
     return scan_table(spark, INCIDENT_TABLE, database)
 
 
-def quarantine_bad_pages(spark: SparkSession, source_dir: str, landing_root: str | None = None) -> DataFrame:
-    """List malformed page bodies, keeping them in a quarantine folder; good pages are landed."""
+def quarantine_bad_pages(spark: SparkSession, source_dir: str, landing_root: str | None = None,
+                         database: str | None = None) -> DataFrame:
+    """List malformed page bodies, keeping them in a quarantine folder; records of good pages go to ``page_records``."""
     quarantine = fresh_dir(spark, "quarantine", landing_root)
     landing = fresh_dir(spark, "landing", landing_root)
-    listing, _records = split_bad_pages(read_input(spark, source_dir, "raw_pages"), quarantine, landing)
+    listing, records = split_bad_pages(read_input(spark, source_dir, "raw_pages"), quarantine, landing)
+    with StagedWrite(spark, database) as staged:
+        staged.stage(PAGE_RECORD_TABLE, records)
     return listing
 
 

@@ -112,3 +112,24 @@ def test_field_names_bind_case_sensitively(spark, scratch):
     land_raw_pages(pages(spark, [(1, 1, 0, "a.json", T0, body)]), run_dir)
     row = scan_json_pages(spark, run_dir).first()
     assert row["address"] is None and row["ucr_code"] == "600"
+
+
+def test_refresh_from_files_takes_both_or_neither(spark, scratch):
+    from blotter.plans import loads
+    from blotter.sources.code_csv import HEADER
+
+    base = f"{scratch}/files-{uuid.uuid4().hex[:6]}"
+    os.makedirs(f"{base}/pages")
+    with open(f"{base}/pages/a.json", "w") as f:
+        f.write(PRETTY)
+    rows = {"good": "600", "bad": "6x0"}  # made-up code lists; the second has a code that is no number
+    for name, code in rows.items():
+        with open(f"{base}/{name}.csv", "w") as f:
+            f.write(",".join(HEADER) + "\n" + ",".join(code if h == "apd_code" else "THEFT" for h in HEADER) + "\n")
+    got = loads.refresh_from_files(spark, f"{base}/pages", f"{base}/good.csv").collect()
+    assert [(r["incident_report_number"], r["apd_code"]) for r in got] == [(2, 600)]
+    with open(f"{base}/pages/b.json", "w") as f:
+        f.write(GOOD)
+    with pytest.raises(Exception):
+        loads.refresh_from_files(spark, f"{base}/pages", f"{base}/bad.csv")
+    assert spark.table("bronze_incidents").count() == spark.table("bronze_offense_codes").count() == 1

@@ -82,3 +82,16 @@ def test_lookup_falls_back_after_an_unrecorded_rewrite(spark, data_root):
     assert files_for(spark, "bronze_incidents", {"ucr_code": 600}) is None
     assert loads.lookup_in_table(spark, "2024-03-10", 600).count() == scan_table(spark, "bronze_incidents").where(
         "rep_date = DATE'2024-03-10' AND ucr_code = 600").count()
+
+
+def test_compaction_keeps_clustering(spark):
+    # Made-up names with a long common start.
+    grid = spark.range(64 * 64).select((F.col("id") % 64).alias("a"), F.format_string("OFFENSE CLASS %03d", (F.col("id") / 64).cast("int")).alias("b"))
+    with StagedWrite(spark) as staged:
+        staged.stage("grid_c", zorder_cluster(grid.repartition(8), ["a", "b"], 64))
+    size = table_files(spark, "grid_c").agg(F.sum("file_size")).first()[0]
+    assert compact_table(spark, "grid_c", target_file_bytes=-(-size // 16))["files_after"] == 16
+    assert scan_table(spark, "grid_c").exceptAll(grid).count() == 0 and scan_table(spark, "grid_c").count() == 64 * 64
+    for key in ("a", "b"):
+        share, _ = mean_overlap(spark, "grid_c", key)
+        assert share <= 0.5, (key, share)
