@@ -1,7 +1,7 @@
 """Token ids in Arrow files of equal-length sequences, for training jobs to map into memory.
 
 Every file holds record batches with two fixed-size-list columns, ``tokens``
-and ``mask``. Sequence ``i`` of a file is row ``i % rows_per_batch`` of batch
+and ``mask``, in two bytes and one bit a token where the vocabulary allows. Sequence ``i`` of a file is row ``i % rows_per_batch`` of batch
 ``i // rows_per_batch``, and its values lie at a fixed place in the mapped file,
 so that reading one copies nothing. Documents follow each other without gaps;
 the mask is 0 only on the padding that ends a file. A second file beside each
@@ -15,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,20 @@ SEQUENCE_LENGTH = 2048
 ROWS_PER_BATCH = 256
 END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Encoded pieces of text that a task remembers.
-CACHE_ENTRIES = 400_000
+# Encoded pieces of text that a worker process remembers.
+CACHE_ENTRIES = 800_000
 
 # The tokenizer starts a new word at a single space between other characters,
 # so text can be cut there and each piece encoded on its own.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 UNEVEN_SPACES = re.compile(r" \s|\s ")
 
+# Byte-level tokenizers cut pieces further, into words, numbers, signs and white
+# space. The pattern is theirs; for other scripts than Latin it is left to them.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+PLAIN = re.compile(rf"[\n -~{LATIN}]*")
+PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+")
+
 PART = "first_id long, path string, n_tokens long, n_documents long, n_sequences long"
 DOCUMENT = "doc_id long, part_start long, n_tokens long, ids_crc32 long, path string"
 
@@ -46,30 +53,50 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        # A special token's name in a text gives that token, so such a piece is not cut.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.id_type = id_type(self.tokenizer.get_vocab_size())
+        self.splits = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.pre_tokenizer.use_regex
+        self.pieces: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = []
+        """Ids of each text as little-endian integers of ``id_type``."""
+        split = []
         for text in texts:
-            parts = CUT.split(text) if UNEVEN_SPACES.search(text) else text.split(" ")
+            pieces = CUT.split(text) if UNEVEN_SPACES.search(text) else text.split(" ")
             # Pieces are stored without the space that precedes all but the first;
             # the first gets one as a mark, as no other piece starts with a space.
-            parts[0] = f" {parts[0]}"
-            pieces.append(parts)
-        known = self.known
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        new = {p for parts in pieces for p in parts if p not in known}
-        if new:
-            order = list(new)
-            full = [p[1:] if p.startswith(" ") else f" {p}" for p in order]
-            for piece, got in zip(order, self.tokenizer.encode_batch_fast(full, add_special_tokens=False)):
-                known[piece] = np.asarray(got.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, parts)) for parts in pieces]
+            pieces[0] = f" {pieces[0]}"
+            split.append(pieces)
+        if len(self.pieces) > CACHE_ENTRIES:
+            self.pieces.clear()
+        new = list(set().union(*split).difference(self.pieces))
+        self.pieces.update(zip(new, self._encode_pieces([p[1:] if p.startswith(" ") else f" {p}" for p in new])))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        parts = [PARTS.findall(p) if self.splits and PLAIN.fullmatch(p) and not any(t in p for t in self.special) else [p] for p in pieces]
+        if len(self.parts) > CACHE_ENTRIES:
+            self.parts.clear()
+        new = list(set().union(*parts).difference(self.parts))
+        for part, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.parts[part] = np.array(got.ids, self.id_type).tobytes()
+        return [b"".join(map(self.parts.__getitem__, p)) for p in parts]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a worker process, which keeps its pieces from task to task."""
+    return PieceEncoder(path)
+
+
+def id_type(vocabulary: int) -> str:
+    """Two bytes hold the ids of most vocabularies."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 def _lists(values: np.ndarray, length: int) -> pa.FixedSizeListArray:
@@ -80,36 +107,37 @@ def write_part(rows: Iterator[pa.RecordBatch], folder: str, tokenizer: str, leng
     """Encode one partition into one file; yields the row that describes it."""
     encoder, filesystem_, name = None, None, None
     pending, held, total, sequences, ids, sizes = [], 0, 0, 0, [], []
-    end = np.asarray([end_id], "<u4").tobytes()
-    schema = pa.schema({"tokens": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
     for batch in rows:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             if encoder is None:
-                encoder = PieceEncoder(tokenizer)
+                encoder = piece_encoder(tokenizer)
+                kind = np.dtype(encoder.id_type)
+                end = np.array([end_id], kind).tobytes()
+                schema = pa.schema({"tokens": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length)})
                 filesystem_, root = filesystem(folder)
                 filesystem_.create_dir(root, recursive=True)
                 name = f"{uuid.uuid4().hex}.arrow"
                 writer = pa.ipc.new_file(filesystem_.open_output_stream(f"{root}/{name}"), schema)
             for doc_id, got in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()])):
                 ids.append(doc_id)
-                sizes.append(len(got) // 4 + 1)
+                sizes.append(len(got) // kind.itemsize + 1)
                 pending += got, end
                 held += sizes[-1]
             block = length * ROWS_PER_BATCH
             if held >= block:
-                values = np.frombuffer(b"".join(pending), "<u4")
+                values = np.frombuffer(b"".join(pending), kind)
                 whole = held // block * block
                 for i in range(0, whole, block):
-                    writer.write_batch(pa.record_batch([_lists(values[i:i + block], length), _lists(np.ones(block, np.uint8), length)], schema=schema))
+                    writer.write_batch(pa.record_batch([_lists(values[i:i + block], length), _lists(np.ones(block, bool), length)], schema=schema))
                 pending, held, total, sequences = [values[whole:].tobytes()], held - whole, total + whole, sequences + whole // length
     if encoder is None:
         return
     if held:
         padded = -(-held // length) * length
-        values = np.zeros(padded, "<u4")
-        values[:held] = np.frombuffer(b"".join(pending), "<u4")
-        mask = (np.arange(padded) < held).astype(np.uint8)
+        values = np.zeros(padded, kind)
+        values[:held] = np.frombuffer(b"".join(pending), kind)
+        mask = np.arange(padded) < held
         writer.write_batch(pa.record_batch([_lists(values, length), _lists(mask, length)], schema=schema))
         total, sequences = total + held, sequences + padded // length
     writer.close()
@@ -143,7 +171,7 @@ class TokenFile:
             here = self._batch(start // block)[start % block:][:count]
             found.append(here)
             start, count = start + len(here), count - len(here)
-        return found[0] if len(found) == 1 else np.concatenate(found or [np.zeros(0, np.uint32)])
+        return found[0] if len(found) == 1 else np.concatenate(found or [np.zeros(0, np.uint16)])
 
 
 def read_documents(parts: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -154,7 +182,7 @@ def read_documents(parts: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
             tokens = TokenFile(filesystem_, f"{root}/{name}")
             with filesystem_.open_input_file(f"{root}/{name}.documents") as source:
                 table = pa.ipc.open_file(source).read_all()
-            sums = [zlib.crc32(tokens.tokens(s, n).astype("<u4", copy=False)) for s, n in zip(table["start"].to_pylist(), table["n_tokens"].to_pylist())]
+            sums = [zlib.crc32(tokens.tokens(s, n).astype("<u4")) for s, n in zip(table["start"].to_pylist(), table["n_tokens"].to_pylist())]
             for out in pa.table({"doc_id": table["doc_id"], "part_start": table["start"], "n_tokens": table["n_tokens"],
                                  "ids_crc32": pa.array(sums, pa.int64()), "path": [name] * len(sums)}).to_batches(10_000):
                 yield out

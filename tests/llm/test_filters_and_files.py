@@ -70,7 +70,7 @@ def test_token_files_hold_every_text(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     whole = Tokenizer.from_file(path)
-    texts = [*odd_texts(), "  two  spaces \n ", "a 　b", "tab\t end "]
+    texts = [*odd_texts(), "  two  spaces \n ", "a 　b", "tab\t end ", "It's 'll.', 3rd…\n\nÉté_2!' <|endoftext|>"]
     folder = fresh_dir(spark, "tokens-test")
     parts = token_files.write_tokens(frame(spark, texts), folder, path, length=64).orderBy("start").collect()
     files, root = filesystem(folder)
