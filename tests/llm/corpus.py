@@ -22,4 +22,4 @@ def odd_texts(seed: int = 3) -> list[str | None]:
 
 def frame(spark, texts, ids=None):
     ids = range(len(texts)) if ids is None else ids
-    return spark.createDataFrame([(i, t, "en", f"s{i % 3}", 1, "x") for i, t in zip(ids, texts)], SCHEMA).repartition(3)
+    return spark.createDataFrame([(i, t, "en", f"s{(i or 0) % 3}", 1, "x") for i, t in zip(ids, texts)], SCHEMA).repartition(3)
