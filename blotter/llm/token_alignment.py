@@ -26,12 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.token_files import CACHE_ENTRIES, CUT, UNEVEN_SPACES, PieceEncoder
 from blotter.sources.inputs import fresh_dir, read_input
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Characters that are encoded at once, and that a block holds, about.
 BATCH_CHARS, BLOCK_CHARS = 1_000_000, 8_000_000
+# Every so many values, a search is done ahead of the others.
+STRIDE = 8
+# Both vocabularies have fewer ids than two bytes can tell apart.
+ID_TYPE = "<u2"
 
 # A block's first row also holds the pairs of the block and how often each occurs.
 ENCODED = """block string, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
@@ -49,7 +54,7 @@ def byte_of_character() -> dict[str, int]:
 class Vocabulary:
     """A tokenizer with the bytes that each of its ids stands for."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], pieces: list[bytes]):
         self.encode, self.pieces, self.size = encode, pieces, len(pieces)
         self.lengths = np.array([len(p) for p in pieces], np.int64)
         # Ids as text with what may follow them.
@@ -58,18 +63,37 @@ class Vocabulary:
 
     def ids(self, texts: list[str], wanted: list[bytes]) -> list[np.ndarray | None]:
         """The ids of each text; None where their bytes are not the wanted ones."""
-        return [np.array(ids, np.int64) if b"".join(map(self.pieces.__getitem__, ids)) == want else None for ids, want in zip(self.encode(texts), wanted)]
+        found = [np.frombuffer(ids, ID_TYPE) for ids in self.encode(texts)]
+        return [ids if b"".join(map(self.pieces.__getitem__, ids.tolist())) == want else None for ids, want in zip(found, wanted)]
+
+
+def remembering(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[bytes]]:
+    """An encoder of texts that encodes each word once, for tokenizers that put a space before a text.
+
+    No token of theirs goes on after a single space between other characters.
+    """
+    known: dict[str, bytes] = {}
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        split = [CUT.split(t) if UNEVEN_SPACES.search(t) or t != t.strip(" ") else t.split(" ") for t in texts]
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, (np.array(ids, ID_TYPE).tobytes() for ids in encode(new))))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    return encode_texts
 
 
 @lru_cache(maxsize=1)
 def vocabularies(folder: str) -> tuple[Vocabulary, Vocabulary]:
     """The byte-level and the piece tokenizer, loaded once in each worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import sentencepiece
-    from tokenizers import Tokenizer
 
-    whole = Tokenizer.from_file(os.path.join(folder, BYTE_TOKENIZER))
-    whole.encode_special_tokens = True
+    encoder = PieceEncoder(os.path.join(folder, BYTE_TOKENIZER))
+    whole = encoder.tokenizer
+    # The names of special tokens are plain text here.
+    whole.encode_special_tokens, encoder.special = True, []
     parts = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
     at = byte_of_character()
     tokens = [whole.id_to_token(i) for i in range(whole.get_vocab_size())]
@@ -77,8 +101,8 @@ def vocabularies(folder: str) -> tuple[Vocabulary, Vocabulary]:
     one_byte = re.compile("<0x([0-9A-F]{2})>")
     pieces = [bytes.fromhex(m[1]) if (m := one_byte.fullmatch(p)) else p.replace("▁", " ").encode() for p in map(parts.id_to_piece, range(parts.vocab_size()))]
     # The piece tokenizer puts the space in front by itself.
-    return (Vocabulary(lambda texts: [e.ids for e in whole.encode_batch_fast(texts, add_special_tokens=False)], plain),
-            Vocabulary(lambda texts: parts.encode([t[1:] for t in texts], num_threads=1), pieces))
+    encode_parts = remembering(lambda words: parts.encode(words, num_threads=1))
+    return Vocabulary(encoder.encode, plain), Vocabulary(lambda texts: encode_parts([t[1:] for t in texts]), pieces)
 
 
 def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -86,8 +110,11 @@ def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray
 
     Both are sorted, and the last value of ``long`` is at least as large as any
     of ``short``. ``start`` is a place in ``long`` with only smaller values
-    before it. All searches take each step together.
+    before it. All searches take each step together, and begin where that of an
+    earlier value ended.
     """
+    if len(short) > STRIDE:
+        start = np.maximum(start, np.repeat(gallop(short[::STRIDE], long, start[::STRIDE]), STRIDE)[:len(short)])
     low, high, step = start.copy(), start.copy(), 1
     searching = np.flatnonzero(long[high] < short)
     while len(searching):
@@ -128,7 +155,7 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, a_start: np.ndarray, b_star
 def _align(doc_ids: list, ids: list[tuple[np.ndarray, np.ndarray]], a: Vocabulary, b: Vocabulary) -> dict[str, list]:
     """One block's documents with tokens: counts, digests, and which pairs each holds."""
     n_a, n_b = (np.array([len(x[k]) for x in ids]) for k in (0, 1))
-    a_ids, b_ids = (np.concatenate([x[k] for x in ids]) for k in (0, 1))
+    a_ids, b_ids = (np.concatenate([x[k] for x in ids]).astype(np.int64) for k in (0, 1))
     a_ends, b_ends = np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids])
     a_from, b_from = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
     a_link, b_link, a_common, b_common = overlaps(a_ends, b_ends, np.repeat(b_from, n_a), np.repeat(a_from, n_b))

@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from blotter.llm import token_alignment
+from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import frame, odd_texts
+from tokenizers import Tokenizer
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -29,11 +31,15 @@ def test_links_equal_a_plain_merge(seed):
 
 def plain_alignment(texts):
     """Token by token, with the same vocabularies."""
-    a, b = token_alignment.vocabularies(os.environ["TOKENIZER_DIR"])
+    folder = os.environ["TOKENIZER_DIR"]
+    a, b = token_alignment.vocabularies(folder)
+    whole = Tokenizer.from_file(os.path.join(folder, token_alignment.BYTE_TOKENIZER))
+    whole.encode_special_tokens = True
+    parts = SentencePieceProcessor(model_file=os.path.join(folder, token_alignment.PIECE_TOKENIZER))
     found, counts = {}, Counter()
     for i, text in enumerate(texts):
         want = f" {text}".encode() if text else b""
-        x, y = a.encode([want.decode()])[0], b.encode([want.decode()])[0]
+        x, y = whole.encode(want.decode(), add_special_tokens=False).ids, parts.encode(text or "")
         found[i] = None
         if not text or any(b"".join(v.pieces[k] for k in ids) != want for v, ids in ((a, x), (b, y))):
             continue
@@ -61,7 +67,7 @@ def test_alignment_equals_plain_python(spark, monkeypatch, block):
     monkeypatch.setattr(token_alignment, "BLOCK_CHARS", block)
     monkeypatch.setattr(token_alignment, "BATCH_CHARS", block // 2)
     # Blanks of all kinds, signs of other scripts, names of special tokens, and a mark that one tokenizer reads as a space.
-    texts = [*odd_texts(), " ", "  two  spaces\n\n", "日本語のテキスト 🙂🙂", "<|endoftext|> </s> <0x0A>", "a▁b", "\x00 \x07", "é ﬁ ½", "x" * 3000]
+    texts = [*odd_texts(), " ", "  two  spaces\n\n", "日本語のテキスト 🙂🙂", "<|endoftext|> </s> <0x0A>", "a▁b", "end ", " start", "tab\t x \n y", "\x00 \x07", "é ﬁ ½", "x" * 3000]
     rows = token_alignment.align_tokens(frame(spark, texts)).collect()
     got = {r["doc_id"]: (r["n_a"], r["n_b"], r["n_groups"], r["n_links"], r["n_best"], r["count_sum"], r["groups_sha256"]) for r in rows}
     assert len(rows) == len(texts) and got == plain_alignment(texts)
