@@ -18,25 +18,28 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from blotter.llm.token_files import CACHE_ENTRIES, CUT, UNEVEN_SPACES, PieceEncoder
+from blotter.llm.token_files import CUT, UNEVEN_SPACES
 from blotter.sources.inputs import fresh_dir, read_input
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Characters that are encoded at once, and that a block holds, about.
-BATCH_CHARS, BLOCK_CHARS = 1_000_000, 8_000_000
+BATCH_CHARS, BLOCK_CHARS = 1_000_000, 3_000_000
+# Words that a worker process remembers.
+WORDS = 400_000
 # Every so many values, a search is done ahead of the others.
 STRIDE = 8
-# Both vocabularies have fewer ids than two bytes can tell apart.
-ID_TYPE = "<u2"
 
 # A block's first row also holds the pairs of the block and how often each occurs.
 ENCODED = """block string, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
@@ -51,58 +54,82 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Vocabulary:
-    """A tokenizer with the bytes that each of its ids stands for."""
+def token_bytes(folder: str) -> tuple[Tokenizer, SentencePieceProcessor, list[bytes], list[bytes]]:
+    """Both tokenizers, and the bytes that each of their ids stands for."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    whole = Tokenizer.from_file(os.path.join(folder, BYTE_TOKENIZER))
+    # The names of special tokens are plain text here.
+    whole.encode_special_tokens = True
+    parts = SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
+    at = byte_of_character()
+    tokens = [whole.id_to_token(i) for i in range(whole.get_vocab_size())]
+    plain = [bytes(at[c] for c in t) if all(c in at for c in t) else t.encode() for t in tokens]
+    one_byte = re.compile("<0x([0-9A-F]{2})>")
+    pieces = [bytes.fromhex(m[1]) if (m := one_byte.fullmatch(p)) else p.replace("▁", " ").encode() for p in map(parts.id_to_piece, range(parts.vocab_size()))]
+    return whole, parts, plain, pieces
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], pieces: list[bytes]):
-        self.encode, self.pieces, self.size = encode, pieces, len(pieces)
-        self.lengths = np.array([len(p) for p in pieces], np.int64)
-        # Ids as text with what may follow them.
-        self.inner, self.last = (np.array([f"{i}{mark}" for i in range(self.size)], object) for mark in (",", "|"))
-        self.last_of_group = np.array([f"{i};" for i in range(self.size)], object)
 
-    def ids(self, texts: list[str], wanted: list[bytes]) -> list[np.ndarray | None]:
-        """The ids of each text; None where their bytes are not the wanted ones."""
-        found = [np.frombuffer(ids, ID_TYPE) for ids in self.encode(texts)]
-        return [ids if b"".join(map(self.pieces.__getitem__, ids.tolist())) == want else None for ids, want in zip(found, wanted)]
+def ranges(first: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """``many`` whole numbers from each ``first`` on, one range after the other."""
+    return np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
 
 
-def remembering(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[bytes]]:
-    """An encoder of texts that encodes each word once, for tokenizers that put a space before a text.
+class Encoder:
+    """Encodes texts with both tokenizers, each word once.
 
-    No token of theirs goes on after a single space between other characters.
+    No token of either goes on after a single space between other characters, so
+    texts are cut there. Every word has the space before it; the piece tokenizer
+    puts it there by itself.
     """
-    known: dict[str, bytes] = {}
 
-    def encode_texts(texts: list[str]) -> list[bytes]:
+    def __init__(self, folder: str):
+        self.whole, self.parts, *self.bytes = token_bytes(folder)
+        self.lengths = [np.array([len(p) for p in pieces]) for pieces in self.bytes]
+        # Ids as text with what follows them: within a group, at the end of its first half, and at its end.
+        self.inner = np.array([f"{i}," for i in range(max(map(len, self.bytes)))], object)
+        self.half, self.end = (np.array([f"{i}{mark}" for i in range(len(self.inner))], object) for mark in "|;")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids = [np.zeros(0, np.int32)] * 2
+        self.sizes = [np.zeros(0, np.int64)] * 2
+        self.exact = np.zeros(0, bool)
+
+    def _learn(self, words: list[str]) -> None:
+        spaced = [f" {w}" for w in words]
+        found = [e.ids for e in self.whole.encode_batch_fast(spaced, add_special_tokens=False)], self.parts.encode(words, num_threads=1)
+        same = [[b"".join(map(pieces.__getitem__, ids)) == w.encode() for ids, w in zip(got, spaced)] for got, pieces in zip(found, self.bytes)]
+        self.exact = np.concatenate([self.exact, np.logical_and(*same)])
+        self.number.update(zip(words, range(len(self.number), len(self.exact))))
+        for k, got in enumerate(found):
+            self.ids[k] = np.concatenate([self.ids[k], np.fromiter(chain.from_iterable(got), np.int32)])
+            self.sizes[k] = np.concatenate([self.sizes[k], np.fromiter(map(len, got), np.int64, len(got))])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Which texts both tokenizers give back byte for byte; for those, ids and numbers of ids, by tokenizer."""
         split = [CUT.split(t) if UNEVEN_SPACES.search(t) or t != t.strip(" ") else t.split(" ") for t in texts]
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, (np.array(ids, ID_TYPE).tobytes() for ids in encode(new))))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return encode_texts
+        words = set().union(*split)
+        if len(self.number) > WORDS:
+            self._forget()
+        if new := list(words.difference(self.number)):
+            self._learn(new)
+        n_words = np.array([len(s) for s in split])
+        number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, n_words.sum())
+        text = np.repeat(np.arange(len(texts)), n_words)
+        exact = np.bincount(text[~self.exact[number]], minlength=len(texts)) == 0
+        number, text = number[exact[text]], text[exact[text]]
+        ids, many = [], []
+        for all_ids, sizes in zip(self.ids, self.sizes):
+            ids.append(all_ids[ranges((np.cumsum(sizes) - sizes)[number], sizes[number])])
+            many.append(np.bincount(text, sizes[number], len(texts)).astype(np.int64)[exact])
+        return exact, ids, many
 
 
 @lru_cache(maxsize=1)
-def vocabularies(folder: str) -> tuple[Vocabulary, Vocabulary]:
-    """The byte-level and the piece tokenizer, loaded once in each worker process."""
-    import sentencepiece
-
-    encoder = PieceEncoder(os.path.join(folder, BYTE_TOKENIZER))
-    whole = encoder.tokenizer
-    # The names of special tokens are plain text here.
-    whole.encode_special_tokens, encoder.special = True, []
-    parts = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
-    at = byte_of_character()
-    tokens = [whole.id_to_token(i) for i in range(whole.get_vocab_size())]
-    plain = [bytes(at[c] for c in t) if all(c in at for c in t) else t.encode() for t in tokens]
-    one_byte = re.compile("<0x([0-9A-F]{2})>")
-    pieces = [bytes.fromhex(m[1]) if (m := one_byte.fullmatch(p)) else p.replace("▁", " ").encode() for p in map(parts.id_to_piece, range(parts.vocab_size()))]
-    # The piece tokenizer puts the space in front by itself.
-    encode_parts = remembering(lambda words: parts.encode(words, num_threads=1))
-    return Vocabulary(encoder.encode, plain), Vocabulary(lambda texts: encode_parts([t[1:] for t in texts]), pieces)
+def encoder(folder: str) -> Encoder:
+    """The encoder of a worker process, which keeps its words from task to task."""
+    return Encoder(folder)
 
 
 def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -147,22 +174,18 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, a_start: np.ndarray, b_star
     # A token overlaps what ends after the token before it, up to what covers its own end.
     first = np.concatenate([[0], (rank + common)[:-1]])
     many = rank - first + 1
-    a = np.repeat(np.arange(len(a_ends)), many)
-    b = np.arange(len(a)) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
-    return a, b, np.flatnonzero(common), rank[common]
+    return np.repeat(np.arange(len(a_ends)), many), ranges(first, many), np.flatnonzero(common), rank[common]
 
 
-def _align(doc_ids: list, ids: list[tuple[np.ndarray, np.ndarray]], a: Vocabulary, b: Vocabulary) -> dict[str, list]:
+def _align(doc_ids: list, n_a: np.ndarray, n_b: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray, known: Encoder) -> dict[str, list]:
     """One block's documents with tokens: counts, digests, and which pairs each holds."""
-    n_a, n_b = (np.array([len(x[k]) for x in ids]) for k in (0, 1))
-    a_ids, b_ids = (np.concatenate([x[k] for x in ids]).astype(np.int64) for k in (0, 1))
-    a_ends, b_ends = np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids])
+    a_ends, b_ends = np.cumsum(known.lengths[0][a_ids]), np.cumsum(known.lengths[1][b_ids])
     a_from, b_from = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
     a_link, b_link, a_common, b_common = overlaps(a_ends, b_ends, np.repeat(b_from, n_a), np.repeat(a_from, n_b))
 
     # In each group the ids of one tokenizer come first, then those of the other.
-    a_text, b_text = a.inner[a_ids], b.inner[b_ids]
-    a_text[a_common], b_text[b_common] = a.last[a_ids[a_common]], b.last_of_group[b_ids[b_common]]
+    a_text, b_text = known.inner[a_ids], known.inner[b_ids]
+    a_text[a_common], b_text[b_common] = known.half[a_ids[a_common]], known.end[b_ids[b_common]]
     a_size, b_size = (np.diff(common, prepend=-1) for common in (a_common, b_common))
     text = np.empty(len(a_ids) + len(b_ids), object)
     text[np.arange(len(a_ids)) + np.repeat(b_common + 1 - b_size, a_size)] = a_text
@@ -170,57 +193,55 @@ def _align(doc_ids: list, ids: list[tuple[np.ndarray, np.ndarray]], a: Vocabular
     cuts = np.concatenate([a_from + b_from, [len(text)]]).tolist()
     digests = [hashlib.sha256("".join(text[i:j].tolist())[:-1].encode()).hexdigest() for i, j in zip(cuts, cuts[1:])]
 
-    document = np.repeat(np.arange(len(ids)), n_a)[a_link]
-    pairs, held = np.unique(a_ids[a_link] * b.size + b_ids[b_link], return_inverse=True)
+    document = np.repeat(np.arange(len(doc_ids)), n_a)[a_link]
+    pairs, held = np.unique(a_ids[a_link].astype(np.int64) * len(known.bytes[1]) + b_ids[b_link], return_inverse=True)
     # Each document's pairs, once each.
     own, times = np.unique(document * len(pairs) + held, return_counts=True)
-    of = np.searchsorted(own, np.arange(len(ids) + 1) * len(pairs))
+    of = np.searchsorted(own, np.arange(len(doc_ids) + 1) * len(pairs))
     own, times = (own % len(pairs)).astype(np.uint32), times.astype(np.uint32)
     return {"doc_id": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": np.diff(np.searchsorted(a_common, np.append(a_from, len(a_ids)))),
-            "n_links": np.bincount(document, minlength=len(ids)), "groups_sha256": digests,
+            "n_links": np.bincount(document, minlength=len(doc_ids)), "groups_sha256": digests,
             "held": [own[i:j].tobytes() for i, j in zip(of, of[1:])], "times": [times[i:j].tobytes() for i, j in zip(of, of[1:])],
-            "pairs": [pairs] + [None] * (len(ids) - 1), "counts": [np.bincount(held)] + [None] * (len(ids) - 1)}
+            "pairs": [pairs] + [None] * (len(doc_ids) - 1), "counts": [np.bincount(held)] + [None] * (len(doc_ids) - 1)}
 
 
 def encode_blocks(rows: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Encode and align one partition's documents, block by block."""
-    a, b = vocabularies(folder)
+    known = encoder(folder)
     schema = pa.schema({"block": pa.string(), "doc_id": pa.int64(), **{c: pa.int64() for c in ("n_a", "n_b", "n_groups", "n_links")}, "groups_sha256": pa.string(),
                         "held": pa.binary(), "times": pa.binary(), "pairs": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())})
-    waiting, waiting_chars, ids, chars = [], 0, [], 0
+    waiting, waiting_chars, encoded, chars = [], 0, [], 0
 
     def encode() -> Iterator[pa.RecordBatch]:
-        nonlocal waiting, waiting_chars
-        texts = [f" {text}" if text else "" for _, text in waiting]
-        wanted = [t.encode() for t in texts]
-        blank = []
-        for (doc_id, _), want, x, y in zip(waiting, wanted, a.ids(texts, wanted), b.ids(texts, wanted)):
-            if want and x is not None and y is not None:
-                ids.append((doc_id, (x, y)))
-            else:
-                blank.append(doc_id)
-        waiting, waiting_chars = [], 0
-        if blank:
-            zeros, none = [0] * len(blank), [None] * len(blank)
-            yield pa.RecordBatch.from_pydict({"block": none, "doc_id": blank, "n_a": zeros, "n_b": zeros, "n_groups": zeros, "n_links": zeros,
-                                              "groups_sha256": [""] * len(blank), "held": none, "times": none, "pairs": none, "counts": none}, schema)
+        """Encode the waiting texts; those without tokens are done."""
+        exact, ids, many = known.encode([text for _, text in waiting])
+        some = exact & np.array([text != "" for _, text in waiting], bool)
+        doc_ids = [doc_id for doc_id, _ in waiting]
+        if some.any():
+            # An empty text is encoded as a lone space, which is left out again.
+            inside = [np.repeat(some[exact], n) for n in many]
+            encoded.append(([i for i, has in zip(doc_ids, some) if has], *[n[some[exact]] for n in many], *[x[has] for x, has in zip(ids, inside)]))
+        if blank := [i for i, has in zip(doc_ids, some) if not has]:
+            yield pa.RecordBatch.from_pylist([{"doc_id": i, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": ""} for i in blank], schema)
 
     def block() -> pa.RecordBatch:
-        found = _align(*map(list, zip(*ids)), a, b)
-        return pa.RecordBatch.from_pydict({"block": [uuid.uuid4().hex] * len(ids)} | found, schema)
+        doc_ids, *arrays = zip(*encoded)
+        doc_ids = list(chain.from_iterable(doc_ids))
+        return pa.RecordBatch.from_pydict({"block": [uuid.uuid4().hex] * len(doc_ids)} | _align(doc_ids, *map(np.concatenate, arrays), known), schema)
 
     for batch in rows:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            waiting.append((doc_id, text.as_py()))
-            waiting_chars += len(waiting[-1][1] or "")
+            waiting.append((doc_id, text.as_py() or ""))
+            waiting_chars += len(waiting[-1][1])
             if waiting_chars >= BATCH_CHARS or len(waiting) >= 10_000:
-                chars += waiting_chars
                 yield from encode()
-            if chars >= BLOCK_CHARS and ids:
+                waiting, waiting_chars, chars = [], 0, chars + waiting_chars
+            if chars >= BLOCK_CHARS and encoded:
                 yield block()
-                ids, chars = [], 0
-    yield from encode()
-    if ids:
+                encoded, chars = [], 0
+    if waiting:
+        yield from encode()
+    if encoded:
         yield block()
 
 
@@ -268,9 +289,7 @@ def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 def vocabulary_size(folder: str) -> int:
     """Ids of the piece tokenizer, by which pairs of ids are numbered."""
-    import sentencepiece
-
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER)).vocab_size()
+    return SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER)).vocab_size()
 
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from blotter.llm import token_alignment
-from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import frame, odd_texts
-from tokenizers import Tokenizer
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -31,19 +29,15 @@ def test_links_equal_a_plain_merge(seed):
 
 def plain_alignment(texts):
     """Token by token, with the same vocabularies."""
-    folder = os.environ["TOKENIZER_DIR"]
-    a, b = token_alignment.vocabularies(folder)
-    whole = Tokenizer.from_file(os.path.join(folder, token_alignment.BYTE_TOKENIZER))
-    whole.encode_special_tokens = True
-    parts = SentencePieceProcessor(model_file=os.path.join(folder, token_alignment.PIECE_TOKENIZER))
+    whole, parts, *pieces = token_alignment.token_bytes(os.environ["TOKENIZER_DIR"])
     found, counts = {}, Counter()
     for i, text in enumerate(texts):
         want = f" {text}".encode() if text else b""
         x, y = whole.encode(want.decode(), add_special_tokens=False).ids, parts.encode(text or "")
         found[i] = None
-        if not text or any(b"".join(v.pieces[k] for k in ids) != want for v, ids in ((a, x), (b, y))):
+        if not text or any(b"".join(v[k] for k in ids) != want for v, ids in zip(pieces, (x, y))):
             continue
-        ends = [np.cumsum([len(v.pieces[k]) for k in ids]).tolist() for v, ids in ((a, x), (b, y))]
+        ends = [np.cumsum([len(v[k]) for k in ids]).tolist() for v, ids in zip(pieces, (x, y))]
         links, groups, p, q, start = [], [], 0, 0, (0, 0)
         while p < len(x):
             links.append((x[p], y[q]))
