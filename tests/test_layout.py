@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.layout import compact_table, zorder_cluster
+from blotter.operators.layout import compact_table, median_cluster, zorder_cluster
 from blotter.plans import loads
 from blotter.sources.catalog import StagedWrite, overwrite_table, scan_table, table_files
 
@@ -30,15 +31,16 @@ def test_grid_clusters_both_keys(spark):
         assert files == 16 and share <= 0.5, (key, share)
 
 
-def test_bronze_clustering_skips_files_on_each_key(spark, data_root):
+@pytest.mark.parametrize("asked, written", [(8, 8), (16, 16), (20, 24)])
+def test_bronze_clustering_skips_files_on_each_key(spark, data_root, asked, written):
     src = f"{data_root}/sf0.01"
     typed = loads.typed_incidents(spark, src)
-    out = loads.bronze_incidents(spark, src, num_files=16)
+    out = loads.bronze_incidents(spark, src, num_files=asked)
     assert out.count() == typed.count()
     assert out.exceptAll(typed).count() == 0 and typed.exceptAll(out).count() == 0
     for key in loads.INCIDENT_CLUSTER_KEYS:
         share, files = mean_overlap(spark, "bronze_incidents", key)
-        assert files >= 8 and share <= 0.5, (key, share, files)
+        assert files == written and share <= 0.5, (key, share, files)
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE bronze_incidents").collect()}
     assert comments["ucr_code"]
 
@@ -95,3 +97,14 @@ def test_compaction_keeps_clustering(spark):
     for key in ("a", "b"):
         share, _ = mean_overlap(spark, "grid_c", key)
         assert share <= 0.5, (key, share)
+
+
+def test_median_files_are_even_whatever_the_values(spark):
+    rows = spark.range(8000).select(
+        F.when(F.col("id") % 3 > 0, F.lit("same")).alias("few"), (F.col("id") % 997).cast("double").alias("many"), F.lit(None).cast("date").alias("none"))
+    rows = rows.unionByName(spark.createDataFrame([("x", float("nan"), None)], rows.schema))
+    sizes = [r["n"] for r in median_cluster(rows, ["few", "many", "none"], 8).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 8 and sum(sizes) == 8001 and max(sizes) < 1.5 * min(sizes)
+    alike = [r["n"] for r in median_cluster(spark.range(4000).select(F.lit(1).alias("a"), F.lit(2).alias("b")), ["a", "b"], 3).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(alike) == 3 and sum(alike) == 4000
+    assert median_cluster(rows.limit(0), ["few", "many"], 3).count() == 0

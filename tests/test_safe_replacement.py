@@ -4,7 +4,7 @@ from blotter.operators import upsert
 from blotter.operators.geo import connected_regions
 from blotter.sources.catalog import StagedWrite, overwrite_table, scan_table
 from blotter.sources.fs import qualified
-from blotter.sources.json_pages import scan_json_pages
+from blotter.sources.json_pages import mark_landed, scan_json_pages
 
 
 def test_a_failed_second_swap_leaves_both_tables(spark, monkeypatch):
@@ -72,6 +72,24 @@ def test_a_missing_landing_folder_is_an_error(spark, scratch):
         scan_json_pages(spark, f"{scratch}/never-landed")
 
 
+def test_a_folder_without_pages_leaves_both_tables(spark, scratch, tmp_path):
+    from blotter.plans.loads import refresh_from_files
+
+    overwrite_table(spark.range(3), "bronze_incidents")
+    overwrite_table(spark.range(4), "bronze_offense_codes")
+    codes = tmp_path / "codes.csv"
+    # A made-up code list for the test.
+    codes.write_text("crime_type,nibrs_ucr,description,apd_code,ext,offense\nA,1,B,0100,0,C\n")
+    (tmp_path / "pages").mkdir()
+    with pytest.raises(FileNotFoundError):
+        refresh_from_files(spark, str(tmp_path / "pages"), str(codes))
+    assert (scan_table(spark, "bronze_incidents").count(), scan_table(spark, "bronze_offense_codes").count()) == (3, 4)
+    # A finished landing of empty pages is another matter.
+    mark_landed(str(tmp_path / "pages"))
+    assert refresh_from_files(spark, str(tmp_path / "pages"), str(codes)).count() == 0
+    assert (scan_table(spark, "bronze_incidents").count(), scan_table(spark, "bronze_offense_codes").count()) == (0, 1)
+
+
 def test_only_decimal_text_becomes_a_float(spark):
     rows = spark.createDataFrame([("1.5",), ("1.5f",), ("0x1p3",), ("NaN",), (" -2 ",), ("Infinity",)], "x string")
     assert [r[0] for r in rows.select(to_float("x")).collect()] == [1.5, None, None, None, -2.0, None]
