@@ -8,8 +8,9 @@ previous tables untouched and drops its own staging tables.
 
 Each table version lives in its own new folder below the warehouse, so a
 rename only changes the catalog entry and never collides with folders of
-earlier versions. When a version this process wrote is replaced, its folder
-is removed; folders of versions written by other runs are left alone.
+earlier versions. The folder notes when the version was written and replaced.
+The version before the last one is removed if this process wrote it; older
+versions of other runs are left alone, and ``old_versions`` lists them.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.fs import filesystem
+from blotter.sources import versions
 
-_WRITTEN_HERE: set[str] = set()
 # The last replaced version of each table.
 _RETIRED: dict[str, str] = {}
 
@@ -54,20 +54,22 @@ def ensure_database(spark: SparkSession, database: str | None) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def _normal(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:///"):
-        return p[len("file://"):]
-    if p.startswith("file:/"):
-        return p[len("file:"):]
-    return p
-
-
 def new_version_path(spark: SparkSession, table: str, database: str | None = None) -> str:
     """A fresh folder for one version of a table, below the warehouse."""
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{root}/table_versions/{database or 'default'}/{table}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{versions_folder(spark, table, database)}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def versions_folder(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """The folder with all stored versions of a table."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/table_versions/{database or 'default'}/{table}"
+
+
+def old_versions(spark: SparkSession, table: str, database: str | None = None,
+                 retain_hours: float = versions.DEFAULT_RETAIN_HOURS) -> list[versions.Version]:
+    """Replaced versions of a table past their time, whichever run wrote them."""
+    return versions.past_retention(versions.stored_versions(versions_folder(spark, table, database)), retain_hours)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -86,7 +88,7 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str]
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.saveAsTable(name)
-    _WRITTEN_HERE.add(_normal(path))
+    versions.note_written(path)
 
 
 def create_table(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> None:
@@ -100,10 +102,8 @@ def _drop(spark: SparkSession, name: str) -> None:
     """Drop a table; remove its folder only when this process wrote it."""
     location = table_location(spark, name) if spark.catalog.tableExists(name) else None
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if location and _normal(location) in _WRITTEN_HERE:
-        fs, path = filesystem(location)
-        fs.delete_dir(path)
-        _WRITTEN_HERE.discard(_normal(location))
+    if location:
+        versions.delete_own(location)
 
 
 def drop_table(spark: SparkSession, table: str, database: str | None = None) -> None:
@@ -118,12 +118,11 @@ def _retire(spark: SparkSession, target: str, old: str) -> None:
     location = table_location(spark, old)
     spark.sql(f"DROP TABLE IF EXISTS {old}")
     previous = _RETIRED.pop(target, None)
-    if previous in _WRITTEN_HERE:
-        fs, path = filesystem(previous)
-        fs.delete_dir(path)
-        _WRITTEN_HERE.discard(previous)
+    if previous:
+        versions.delete_own(previous)
     if location:
-        _RETIRED[target] = _normal(location)
+        versions.note_replaced(location)
+        _RETIRED[target] = location
 
 
 @dataclass
