@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from blotter.functions.convert import convert, to_integer, to_timestamp
 from blotter.operators.enrich import broadcast_if_small
 from blotter.schema import ColumnSpec, RECORD_FIELDS
+from blotter.sources.catalog import session_conf
+from blotter.sources.inputs import ensure_checkpoint_dir
 
 KEY = "incident_report_number"
 
@@ -144,3 +146,35 @@ def coordinate_consistency(raw: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         *[F.sum(F.when(F.col("category") == n, 1).otherwise(0)).cast("bigint").alias(n) for n in names],
     )
+
+
+KINDS = {"STRING": "strings", "BIGINT": "numbers", "DECIMAL": "numbers", "DOUBLE": "numbers", "OBJECT": "objects", "VOID": "nulls"}
+
+
+def page_schema_drift(good_pages: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Per run and field name: how many records have the field, and what kind of value it holds.
+
+    Each record is read as a variant, so any field is seen, expected or not.
+    Expected fields are listed for every run that has records. Where a record
+    repeats a name, its last value counts. The result is one row for each run and
+    field, and is computed at once.
+    """
+    spark = good_pages.sparkSession
+    ensure_checkpoint_dir(spark)
+    records = good_pages.select("run_id", F.explode(F.from_json("body", "array<string>")).alias("record"))
+    fields = F.map_entries(F.parse_json("record").cast("map<string,variant>"))
+    kind = F.regexp_extract(F.schema_of_variant("f.value"), "^[A-Z]+", 0)
+    named = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair]), kind), F.lit("others"))
+    columns = sorted({*KINDS.values(), "others"})
+    with session_conf(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        # The row without a name counts the run's records.
+        seen = records.select("run_id", F.explode(F.array_append(fields, F.lit(None))).alias("f")).select(
+            "run_id", F.col("f.key").alias("field_name"), F.when(F.col("f").isNotNull(), named).alias("kind"))
+        counts = seen.groupBy("run_id", "field_name").agg(
+            F.count("*").alias("present"), *[F.count_if(F.col("kind") == c).alias(c) for c in columns]).checkpoint()
+    runs = counts.where("field_name is null").select("run_id", F.col("present").alias("records"))
+    listed = runs.select("run_id", F.explode(F.array(*[F.lit(n) for n in expected])).alias("field_name"), F.lit(True).alias("expected"))
+    found = listed.join(counts.where("field_name is not null"), ["run_id", "field_name"], "full").join(runs, "run_id")
+    zero = {c: 0 for c in ("present", *columns)}
+    return found.fillna({"expected": False, **zero}).select(
+        "run_id", "field_name", "expected", "present", (F.col("records") - F.col("present")).alias("missing"), "strings", "numbers", "objects", "nulls", "others")

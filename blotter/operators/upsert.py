@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.schema import BRONZE_INCIDENT_COLUMNS
 from blotter.sources.catalog import create_table, drop_table, overwrite_partitions, scan_table, table_exists
+from blotter.sources.inputs import ensure_checkpoint_dir
 
 KEY = "incident_report_number"
 CURRENT_TABLE = "current_incidents"
@@ -61,27 +62,45 @@ def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database:
         create_table(first, table, database, [RANGE_COLUMN])
         return current_table(spark, table, database)
     # The distinct ranges of one batch: bounded by the key span over the width.
-    _finish_merge(spark, table, database)
+    finish_merge(spark, table, database)
     touched = [r[0] for r in _with_range(incoming, range_width).select(RANGE_COLUMN).distinct().collect()]
     stored = scan_table(spark, table, database).where(F.col(RANGE_COLUMN).isin(touched)).select(*STORED_COLUMNS)
     merged = _with_range(merge_versions(stored.unionByName(incoming)), range_width)
     create_table(merged.select(*STORED_COLUMNS, RANGE_COLUMN).hint("rebalance"), f"{table}{MERGE_SUFFIX}", database)
-    _finish_merge(spark, table, database)
+    finish_merge(spark, table, database)
     return current_table(spark, table, database)
 
 
-def _finish_merge(spark: SparkSession, table: str, database: str | None) -> None:
-    """Move merged ranges into the table.
+def finish_merge(spark: SparkSession, table: str, database: str | None, partition_by: str = RANGE_COLUMN) -> None:
+    """Move merged partitions into the table.
 
     They stay in a table of their own until that is done, so a merge that
     stopped half way loses nothing: the next one starts by finishing it.
     """
     merged = f"{table}{MERGE_SUFFIX}"
     if table_exists(spark, merged, database):
-        overwrite_partitions(scan_table(spark, merged, database), table, RANGE_COLUMN, database)
+        overwrite_partitions(scan_table(spark, merged, database), table, partition_by, database)
         drop_table(spark, merged, database)
 
 
-def current_table(spark: SparkSession, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
-    stored = scan_table(spark, table, database)
+def as_reports(stored: DataFrame) -> DataFrame:
+    """Stored versions as reports: the typed columns, ``run_id``, ``fetched_at`` and ``versions``."""
     return stored.select(*[c for c in RESULT_COLUMNS if c != "versions"], F.size("landed_runs").alias("versions"))
+
+
+def merge_and_return(updates: DataFrame, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
+    """Merge report versions into ``table``; returns the reports of ``updates`` as they were merged.
+
+    The table may hold reports of other inputs as well, or later versions of the same ones.
+    """
+    spark = updates.sparkSession
+    if not table_exists(spark, table, database) and not table_exists(spark, f"{table}{MERGE_SUFFIX}", database):
+        return merge_into_current(updates, table, database)
+    ensure_checkpoint_dir(spark)
+    fixed = updates.checkpoint()
+    merge_into_current(fixed, table, database)
+    return as_reports(fixed)
+
+
+def current_table(spark: SparkSession, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
+    return as_reports(scan_table(spark, table, database))

@@ -98,3 +98,22 @@ def repeat_location_incidents(current: DataFrame, window_seconds: int = WEEK_SEC
         F.count("*").alias("incidents"), F.sum(F.when(repeat, 1).otherwise(0)).cast("bigint").alias("repeats")
     )
     return per_address.where(F.col("repeats") > 0)
+
+
+def repeat_offense_codes(current: DataFrame, span_seconds: int = 30 * 24 * 3600) -> DataFrame:
+    """Addresses and codes with at least two incidents within one span of time.
+
+    ``peak_30d`` is the largest number of them in any such span, both ends
+    included. Time is cut into stretches as long as the span. Each incident also
+    appears in the next stretch, where later ones look back at it, so every
+    stretch of a busy address is counted on its own.
+    """
+    span = span_seconds * 1_000_000
+    t = F.unix_micros("occ_date_time")
+    times = current.select("address", "ucr_code", t.alias("t")).dropna().groupBy("address", "ucr_code", "t").agg(F.count("*").alias("n"))
+    stretch = ((F.col("t") - F.pmod("t", F.lit(span))) / span).cast("long")
+    twice = F.explode(F.array(*[F.struct((stretch + later).alias("stretch"), F.lit(later == 0).alias("own")) for later in (0, 1)]))
+    back = Window.partitionBy("address", "ucr_code", "stretch").orderBy("t").rangeBetween(-span, Window.currentRow)
+    counted = times.select("*", twice.alias("s")).select("address", "ucr_code", "t", "n", "s.*").withColumn("held", F.sum("n").over(back)).where("own")
+    return counted.groupBy("address", "ucr_code").agg(
+        F.sum("n").alias("incidents"), F.max("held").alias("peak_30d"), F.timestamp_micros(F.max("t")).alias("last_occ_date_time")).where("peak_30d > 1")

@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.conform import spec_from_docs, type_records
-from blotter.operators.current import latest_versions
+from blotter.operators.current import latest_versions, versions_per_run
 from blotter.operators.layout import sized, write_clustered
 from blotter.operators.quality import split_bad_records
 from blotter.operators.skipping import record_file_ranges
+from blotter.operators.upsert import CURRENT_TABLE, merge_and_return
+from blotter.operators.validity import HISTORY_TABLE, extend_history
 from blotter.plans.loads import INCIDENT_CLUSTER_KEYS, INCIDENT_TABLE
 from blotter.sources.catalog import (
     StagedWrite,
     create_table,
+    note_source,
     overwrite_partitions,
     qualified,
     scan_table,
     table_exists,
+    table_of_source,
 )
 from blotter.sources.fs import filesystem
-from blotter.sources.inputs import read_input, session_time_zone, work_root
+from blotter.sources.inputs import fresh_dir, read_input, session_time_zone, work_root
+from blotter.sources.json_pages import keep_bad_pages, page_records
 
 RUN_TABLE = "bronze_incidents_by_run"
 QUARANTINE_TABLE = "incident_quarantine"
@@ -155,3 +160,29 @@ def quarantine_bad_records(spark: SparkSession, source_dir: str, database: str |
     return scan_table(spark, QUARANTINE_TABLE, database).select(
         "incident_report_number", "run_id", "page_offset", "fetched_at", "rep_date_time", "reason"
     )
+
+
+def incident_history(spark: SparkSession, source_dir: str, table: str = HISTORY_TABLE, database: str | None = None) -> DataFrame:
+    """Carry all landed runs into the history table of this source; returns the table.
+
+    Runs that it holds already change nothing, so only later ones add rows.
+    """
+    target = table_of_source(spark, table, source_dir, database)
+    versions = versions_per_run(read_input(spark, source_dir, "incident_reports"), session_time_zone=session_time_zone(spark))
+    extend_history(versions, target, database)
+    note_source(spark, target, source_dir, database)
+    return scan_table(spark, target, database)
+
+
+def backfill_incidents(spark: SparkSession, source_dir: str, table: str = CURRENT_TABLE, database: str | None = None,
+                       quarantine_root: str | None = None) -> DataFrame:
+    """Merge fetched pages and landed records into the current incidents; returns the reports merged.
+
+    Bad page bodies are kept unchanged in a quarantine folder and add nothing.
+    Each report keeps its latest version whichever source it came from, so
+    sources can be merged in any order, and again.
+    """
+    landed = read_input(spark, source_dir, "incident_reports")
+    _, good = keep_bad_pages(read_input(spark, source_dir, "raw_pages"), fresh_dir(spark, "quarantine", quarantine_root))
+    both = page_records(good).unionByName(landed, allowMissingColumns=True)
+    return merge_and_return(latest_versions(both, session_time_zone=session_time_zone(spark)), table, database)

@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import fetchlog, geo, history, models, quality, reports, sketches, windows
+from blotter.operators import backlog, fetchlog, geo, history, models, quality, reports, series, sketches, windows
 from blotter.operators.conform import spec_from_docs
 from blotter.operators.current import latest_versions, versions_per_run
 from blotter.operators.enrich import broadcast_if_small
-from blotter.operators.upsert import CURRENT_TABLE, merge_into_current
-from blotter.schema import BRONZE_INCIDENT_COLUMNS
+from blotter.operators.upsert import CURRENT_TABLE, merge_and_return
+from blotter.schema import BRONZE_INCIDENT_COLUMNS, RECORD_FIELDS
 from blotter.sources.inputs import read_input, session_time_zone
+from blotter.sources.json_pages import page_validity
 
 KEY = "incident_report_number"
 
@@ -45,9 +46,9 @@ def code_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_latest_incidents(spark: SparkSession, source_dir: str, database: str | None = None,
                             table: str = CURRENT_TABLE) -> DataFrame:
-    """Merge every landed record into the current-incident table; returns its rows."""
+    """Merge every landed record into the current-incident table; returns the reports merged."""
     updates = latest_versions(_raw(spark, source_dir), session_time_zone=session_time_zone(spark))
-    return merge_into_current(updates, table, database)
+    return merge_and_return(updates, table, database)
 
 
 def monthly_offense_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,6 +133,17 @@ def repeat_location_incidents(spark: SparkSession, source_dir: str) -> DataFrame
     return windows.repeat_location_incidents(cur)
 
 
+def repeat_offense_codes_per_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offense codes seen at least twice within 30 days at one address."""
+    return windows.repeat_offense_codes(current_incidents(spark, source_dir, ["address", "ucr_code", "occ_date_time"]))
+
+
+def crime_series(spark: SparkSession, source_dir: str, max_feet: int = 1000, max_days: int = 14) -> DataFrame:
+    """Incidents of one code that may belong together, by nearness in space and time."""
+    cur = current_incidents(spark, source_dir, ["ucr_code", "occ_date_time", "x_coordinate", "y_coordinate"])
+    return series.crime_series(cur, max_feet, max_days)
+
+
 def hotspot_regions(spark: SparkSession, source_dir: str, factor: float = 1.5) -> DataFrame:
     cur = current_incidents(spark, source_dir, ["latitude", "longitude", "clearance_status"])
     return geo.hotspot_regions(cur, factor)
@@ -199,6 +211,12 @@ def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.status_transitions(versions)
 
 
+def clearance_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open reports at each run, by district and age."""
+    columns = [KEY, "run_id", "fetched_at", "page_offset", "clearance_status", "district", "rep_date"]
+    return backlog.clearance_backlog(_raw(spark, source_dir).select(*columns))
+
+
 # Fetch log
 
 
@@ -257,3 +275,10 @@ def join_fanout_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def coordinate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir).select("run_id", "latitude", "longitude", "location")
     return quality.coordinate_consistency(raw)
+
+
+def page_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields of fetched records against the expected ones, run by run."""
+    pages = read_input(spark, source_dir, "raw_pages")
+    good = pages.join(page_validity(pages).where("well_formed"), "page_id", "left_semi")
+    return quality.page_schema_drift(good, [*RECORD_FIELDS, "location"])

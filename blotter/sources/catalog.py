@@ -16,6 +16,7 @@ versions of other runs are left alone, and ``old_versions`` lists them.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources import versions
 
+SOURCE_PROPERTY = "loaded_from"
 # The last replaced version of each table.
 _RETIRED: dict[str, str] = {}
 
@@ -49,6 +51,28 @@ def table_exists(spark: SparkSession, name: str, database: str | None = None) ->
     return spark.catalog.tableExists(qualified(name, database))
 
 
+def table_of_source(spark: SparkSession, table: str, source: str, database: str | None = None) -> str:
+    """The table that collects what is loaded from ``source``.
+
+    The first source fills ``table`` itself, each further one a table of its own.
+    """
+    own = f"{table}_{zlib.crc32(source.rstrip('/').encode()):08x}"
+    if table_exists(spark, own, database) or not table_exists(spark, table, database):
+        return own if table_exists(spark, own, database) else table
+    return table if source_of(spark, table, database) == source.rstrip("/") else own
+
+
+def source_of(spark: SparkSession, table: str, database: str | None = None) -> str | None:
+    """Where a table's rows were loaded from, if it says so."""
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(table, database)}").collect()}
+    return found.get(SOURCE_PROPERTY)
+
+
+def note_source(spark: SparkSession, table: str, source: str, database: str | None = None) -> None:
+    text = source.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {qualified(table, database)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{text}')")
+
+
 def ensure_database(spark: SparkSession, database: str | None) -> None:
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
