@@ -127,3 +127,8 @@ def apply_comments(df, comments: dict[str, str]):
     for name, text in comments.items():
         df = df.withMetadata(name, {**df.schema[name].metadata, "comment": text})
     return df
+
+
+def utc_day(c: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))

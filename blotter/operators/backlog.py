@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.convert import to_date, to_integer
+from blotter.functions.convert import to_date, to_integer, utc_day
 from blotter.operators.history import KEY, typed_key
+from blotter.operators.reports import is_cleared
 
-CLEARED = ("C", "O")
 # The highest age in days of each bucket but the last.
 AGE_BUCKETS = ((30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365"))
 OLDEST = "366+"
@@ -28,10 +28,9 @@ def open_changes(raw: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(KEY).orderBy("run_id")
     # A row of an earlier run that was fetched later still counts as the latest.
     states = per_run.select("run_id", F.max("v").over(in_order).alias("v"), F.lead("run_id").over(in_order).alias("next_run"))
-    is_open = F.coalesce(~F.col("v.clearance_status").isin(*CLEARED), F.lit(True))
     change = lambda run, by: F.struct(run.alias("run_id"), F.lit(by).alias("change"))
     both = F.explode(F.array(change(F.col("run_id"), 1), change(F.col("next_run"), -1)))
-    changes = states.where(is_open).select(to_integer(F.col("v.district")).alias("district"), to_date(F.col("v.rep_date")).alias("rep_date"), both.alias("c"))
+    changes = states.where(~is_cleared(F.col("v.clearance_status"))).select(to_integer(F.col("v.district")).alias("district"), to_date(F.col("v.rep_date")).alias("rep_date"), both.alias("c"))
     return (changes.where("c.run_id is not null").groupBy("c.run_id", "district", "rep_date")
             .agg(F.sum("c.change").alias("change")).where("change <> 0"))
 
@@ -42,8 +41,7 @@ def clearance_backlog(raw: DataFrame) -> DataFrame:
     A report without a day has no age; one without a district counts in a group
     of its own. Every run of ``raw`` counts, also one without usable reports.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.min("fetched_at")) / 86_400_000_000).cast("int"))
-    runs = raw.groupBy("run_id").agg(day.alias("run_date")).select("run_id", "run_date", F.row_number().over(Window.orderBy("run_id")).alias("number"))
+    runs = raw.groupBy("run_id").agg(utc_day(F.min("fetched_at")).alias("run_date")).select("run_id", "run_date", F.row_number().over(Window.orderBy("run_id")).alias("number"))
     last = runs.agg(F.max("number").alias("last"))
     changes = open_changes(raw).join(F.broadcast(runs.select("run_id", "number")), "run_id")
     by_day = Window.partitionBy("district", "rep_date").orderBy("number")

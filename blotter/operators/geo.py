@@ -1,13 +1,15 @@
-"""Spatial hot spots: connected dense grid cells and k-means centres."""
+"""Places of incidents: hot spots, k-means centres, and positions for incidents that lack one."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.convert import to_float
 from blotter.operators.graph import connected_components
+from blotter.operators.history import KEY, typed_key
 from blotter.operators.reports import geo_grid_counts, scalar
 from blotter.sources.inputs import ensure_checkpoint_dir
 
@@ -75,3 +77,25 @@ def kmeans_hotspots(current: DataFrame, k: int = 12, seed: int = 7, max_iter: in
     return centres.join(counts, "cluster", "left").select(
         "cluster", "center_lat", "center_lon", F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents")
     )
+
+
+def repair_coordinates(raw: DataFrame) -> DataFrame:
+    """A position for every current incident: its own, that of its nested location, or the mean of its address.
+
+    Both halves come from one source. Means are taken over incidents that have a
+    position of their own or a nested one.
+    """
+    values = {"own": (F.col("latitude"), F.col("longitude")), "nested": (F.col("location.latitude"), F.col("location.longitude"))}
+    latest = F.max(F.struct("fetched_at", "run_id", "page_offset", "address", *[F.struct(a.alias("lat"), b.alias("lon")).alias(s) for s, (a, b) in values.items()]))
+    current = typed_key(raw).groupBy(KEY).agg(latest.alias("v"))
+
+    def point(source: str) -> Column:
+        lat, lon = (to_float(F.col(f"v.{source}.{half}")).cast("double") for half in ("lat", "lon"))
+        return F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("latitude"), lon.alias("longitude"), F.lit(source).alias("source")))
+
+    found = current.select(KEY, F.col("v.address").alias("address"), F.coalesce(point("own"), point("nested")).alias("p"))
+    means = found.where("address is not null and p is not null").groupBy("address").agg(
+        F.struct(F.avg("p.latitude").alias("latitude"), F.avg("p.longitude").alias("longitude"), F.lit("address").alias("source")).alias("mean"))
+    # Only incidents without a position look at the means.
+    missing = found.where("p is null").join(means, "address", "left").select(KEY, F.col("mean").alias("p"))
+    return found.where("p is not null").select(KEY, "p").unionByName(missing).select(KEY, "p.latitude", "p.longitude", "p.source")

@@ -9,6 +9,8 @@ join ever gathers all groups into one task.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,3 +197,40 @@ def geo_grid_counts(current: DataFrame, cells_per_degree: int = 100) -> DataFram
         .groupBy(F.floor(lat * scale).cast("int").alias("cell_lat"), F.floor(lon * scale).cast("int").alias("cell_lon"))
         .agg(F.count("*").alias("incidents"), count_if(is_cleared()).alias("cleared"))
     )
+
+
+PLACE_LEVELS = ("address", "zip_code", "council_district")
+
+
+def anonymous_release(current: DataFrame, k: int = 5) -> DataFrame:
+    """Counts by month, code and place that never stand for fewer than ``k`` incidents.
+
+    Each incident is published at the finest place that at least ``k`` not yet
+    published ones share with it, and withheld if even the whole city has too few.
+    """
+    counts = current.select(F.trunc("rep_date", "month").alias("month"), "ucr_code", *[F.col(c).cast("string").alias(c) for c in PLACE_LEVELS])
+    rows = counts.groupBy(*counts.columns).agg(F.count("*").alias("n")).withColumn("place_level", F.lit(None).cast("string"))
+    for level in PLACE_LEVELS:
+        left = F.when(F.col("place_level").isNull() & F.col(level).isNotNull(), F.col("n"))
+        group = Window.partitionBy("month", "ucr_code", level)
+        rows = rows.withColumn("place_level", F.when(left.isNotNull() & (F.sum(left).over(group) >= k), level).otherwise(F.col("place_level")))
+    place = F.coalesce(*[F.when(F.col("place_level") == level, F.col(level)) for level in PLACE_LEVELS])
+    # What is left is one group for the whole city.
+    return rows.groupBy("month", "ucr_code", F.coalesce("place_level", F.lit("city")).alias("place_level"), place.alias("place")).agg(
+        F.sum("n").alias("incidents")).where(F.col("incidents") >= k)
+
+
+def clearance_survival(current: DataFrame, last_day: datetime.date | None) -> DataFrame:
+    """Per code, the estimated share of reports still open after so many days (Kaplan-Meier).
+
+    Reports open on ``last_day`` count as open for at least the days until then,
+    so they are neither left out nor taken for cleared.
+    """
+    cleared = is_cleared()
+    days = F.datediff(F.when(cleared, F.col("clearance_date")).otherwise(F.lit(last_day).cast("date")), "rep_date")
+    by_day = current.select("ucr_code", days.alias("days"), cleared.alias("was_cleared")).where("days >= 0").groupBy("ucr_code", "days").agg(
+        F.count("*").alias("n"), F.count_if("was_cleared").alias("cleared"))
+    at_risk = F.sum("n").over(Window.partitionBy("ucr_code").orderBy(F.desc("days")))
+    events = by_day.withColumn("at_risk", at_risk).where("cleared > 0")
+    share = F.product(1 - F.col("cleared") / F.col("at_risk")).over(Window.partitionBy("ucr_code").orderBy("days"))
+    return events.select("ucr_code", "days", "at_risk", "cleared", share.alias("open_share"))

@@ -1,17 +1,19 @@
 """Merging report versions into the current-incident table.
 
-Parquet tables cannot update rows in place. The current table is therefore
-partitioned by ranges of report numbers (``report_range``), and a merge reads
-and rewrites only the ranges its incoming rows touch: the merged rows of those
-ranges are first written to a staging folder, then replace exactly those
-partitions. Report numbers are sequential, so a fetch run's new reports fall
-into a few recent ranges; untouched ranges are never read or rewritten.
-
-The merge is idempotent: each report keeps the version with the greatest
+Parquet tables cannot update rows in place. Merged versions are therefore first
+kept beside the table, in a small table of changes, so that a small batch writes
+little more than itself. ``current_table`` reads both as one. Once the changes
+amount to a set share of the table, they are folded into it.
+
+The table is partitioned by ranges of report numbers (``report_range``). Folding
+reads and rewrites only the ranges with changes: the merged rows of those ranges
+are first written to a staging folder, then replace exactly those partitions.
+
+Merging is idempotent: each report keeps the version with the greatest
 (fetched_at, run_id, page_offset) and the union of the runs it landed in, so
-merging the same runs again changes nothing. That makes a stream batch safe
-to replay after a restart, and a merge interrupted while replacing
-partitions is repaired by running it again.
+merging the same runs again changes nothing. That makes a stream batch safe to
+replay after a restart, and folding that was interrupted is repaired by the next
+merge.
 """
 
 from __future__ import annotations
@@ -19,15 +21,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.enrich import broadcast_if_small
 from blotter.schema import BRONZE_INCIDENT_COLUMNS
-from blotter.sources.catalog import create_table, drop_table, overwrite_partitions, scan_table, table_exists
+from blotter.sources.catalog import create_table, drop_table, overwrite_partitions, qualified, scan_table, table_exists
 from blotter.sources.inputs import ensure_checkpoint_dir
 
 KEY = "incident_report_number"
 CURRENT_TABLE = "current_incidents"
 RANGE_COLUMN = "report_range"
 MERGE_SUFFIX = "__merged_ranges"
+CHANGES_SUFFIX = "__changes"
 DEFAULT_RANGE_WIDTH = 1_000_000
+# Changes are folded into the table when they exceed this share of its rows.
+FOLD_SHARE = 0.1
 _ORDER = ("fetched_at", "run_id", "page_offset")
 PAYLOAD = tuple(name for name, _ in BRONZE_INCIDENT_COLUMNS if name != KEY)
 STORED_COLUMNS = (KEY, *PAYLOAD, *_ORDER, "landed_runs")
@@ -48,7 +54,7 @@ def _with_range(df: DataFrame, width: int) -> DataFrame:
 
 
 def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database: str | None = None,
-                       range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+                       range_width: int = DEFAULT_RANGE_WIDTH, fold_share: float = FOLD_SHARE) -> DataFrame:
     """Upsert report versions into ``table``: changed reports updated, new ones inserted, none deleted.
 
     ``updates`` carries the stored columns (typed payload, landing order keys
@@ -56,19 +62,33 @@ def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database:
     ``run_id``, ``fetched_at`` and ``versions``.
     """
     spark = updates.sparkSession
-    incoming = updates.select(*STORED_COLUMNS)
+    incoming, changes = merge_versions(updates.select(*STORED_COLUMNS)), f"{table}{CHANGES_SUFFIX}"
     if not table_exists(spark, table, database):
-        first = _with_range(merge_versions(incoming), range_width).hint("rebalance")
-        create_table(first, table, database, [RANGE_COLUMN])
+        drop_table(spark, changes, database)
+        create_table(_with_range(incoming, range_width).hint("rebalance"), table, database, [RANGE_COLUMN])
         return current_table(spark, table, database)
-    # The distinct ranges of one batch: bounded by the key span over the width.
     finish_merge(spark, table, database)
+    if table_exists(spark, changes, database):
+        incoming.hint("rebalance").write.insertInto(qualified(changes, database))
+    else:
+        create_table(incoming.hint("rebalance"), changes, database)
+    if scan_table(spark, changes, database).count() > fold_share * scan_table(spark, table, database).count():
+        fold_changes(spark, table, database, range_width)
+    return current_table(spark, table, database)
+
+
+def fold_changes(spark: SparkSession, table: str = CURRENT_TABLE, database: str | None = None, range_width: int = DEFAULT_RANGE_WIDTH) -> None:
+    """Merge the changes kept beside ``table`` into it."""
+    changes = f"{table}{CHANGES_SUFFIX}"
+    incoming = scan_table(spark, changes, database)
+    # The distinct ranges of the changes: bounded by the key span over the width.
     touched = [r[0] for r in _with_range(incoming, range_width).select(RANGE_COLUMN).distinct().collect()]
     stored = scan_table(spark, table, database).where(F.col(RANGE_COLUMN).isin(touched)).select(*STORED_COLUMNS)
     merged = _with_range(merge_versions(stored.unionByName(incoming)), range_width)
     create_table(merged.select(*STORED_COLUMNS, RANGE_COLUMN).hint("rebalance"), f"{table}{MERGE_SUFFIX}", database)
     finish_merge(spark, table, database)
-    return current_table(spark, table, database)
+    # Had this been stopped before, the changes would only be merged once more.
+    drop_table(spark, changes, database)
 
 
 def finish_merge(spark: SparkSession, table: str, database: str | None, partition_by: str = RANGE_COLUMN) -> None:
@@ -103,4 +123,11 @@ def merge_and_return(updates: DataFrame, table: str = CURRENT_TABLE, database: s
 
 
 def current_table(spark: SparkSession, table: str = CURRENT_TABLE, database: str | None = None) -> DataFrame:
-    return as_reports(scan_table(spark, table, database))
+    """The table with the changes kept beside it, as reports."""
+    stored, changes = scan_table(spark, table, database).select(*STORED_COLUMNS), f"{table}{CHANGES_SUFFIX}"
+    if not table_exists(spark, changes, database):
+        return as_reports(stored)
+    waiting = scan_table(spark, changes, database)
+    changed = broadcast_if_small(waiting.select(KEY).distinct())
+    merged = merge_versions(stored.join(changed, KEY, "left_semi").unionByName(waiting))
+    return as_reports(stored.join(changed, KEY, "left_anti").unionByName(merged))

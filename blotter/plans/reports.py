@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.convert import utc_day
 from blotter.operators import backlog, fetchlog, geo, history, models, quality, reports, series, sketches, windows
 from blotter.operators.conform import spec_from_docs
 from blotter.operators.current import latest_versions, versions_per_run
@@ -144,6 +145,24 @@ def crime_series(spark: SparkSession, source_dir: str, max_feet: int = 1000, max
     return series.crime_series(cur, max_feet, max_days)
 
 
+def anonymous_release(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Incident counts for the public that single nobody out."""
+    cur = current_incidents(spark, source_dir, ["rep_date", "ucr_code", *reports.PLACE_LEVELS])
+    return reports.anonymous_release(cur, k)
+
+
+def clearance_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long reports of each code stay open, counting those still open at the latest fetch."""
+    cur = current_incidents(spark, source_dir, ["ucr_code", "rep_date", "clearance_date", "clearance_status"])
+    return reports.clearance_survival(cur, _raw(spark, source_dir).agg(utc_day(F.max("fetched_at"))).first()[0])
+
+
+def repair_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current incident with the best position known for it."""
+    columns = [KEY, "run_id", "fetched_at", "page_offset", "address", "latitude", "longitude", "location"]
+    return geo.repair_coordinates(_raw(spark, source_dir).select(*columns))
+
+
 def hotspot_regions(spark: SparkSession, source_dir: str, factor: float = 1.5) -> DataFrame:
     cur = current_incidents(spark, source_dir, ["latitude", "longitude", "clearance_status"])
     return geo.hotspot_regions(cur, factor)

@@ -18,6 +18,7 @@ TIE_DEPENDENT = {
     "sector_district_crosstab", "status_transitions", "top_addresses", "upsert_latest_incidents", "weekly_spikes",
     "year_over_year_change", "zip_code_counts", "geo_grid_counts", "export_by_month", "incident_changes",
     "clearance_backlog", "repeat_offense_codes_per_address", "incident_history",
+    "anonymous_release", "clearance_survival", "repair_coordinates",
 }
 
 

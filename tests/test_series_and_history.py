@@ -9,11 +9,11 @@ from blotter.operators.backlog import clearance_backlog
 from blotter.operators.current import latest_versions, versions_per_run
 from blotter.operators.quality import page_schema_drift
 from blotter.operators.series import crime_series
-from blotter.operators.upsert import as_reports, current_table, merge_and_return
+from blotter.operators.upsert import CHANGES_SUFFIX, as_reports, current_table, merge_and_return, merge_into_current
 from blotter.operators.validity import as_of, extend_history
 from blotter.operators.windows import repeat_offense_codes
 from blotter.schema import BRONZE_INCIDENT_COLUMNS, LANDED_RECORD_SCHEMA
-from blotter.sources.catalog import scan_table
+from blotter.sources.catalog import scan_table, table_exists, table_files
 from blotter.sources.json_pages import page_records
 from pyspark.sql import functions as F
 
@@ -128,3 +128,21 @@ def test_drift_counts_every_field_of_every_record(spark):
     got = {(r["run_id"], r["field_name"]): tuple(r)[2:] for r in rows}
     assert got == {(1, "a"): (True, 4, 1, 0, 3, 0, 1, 0), (1, "b"): (True, 1, 4, 0, 0, 1, 0, 0), (1, "A"): (False, 1, 4, 1, 0, 0, 0, 0), (1, "new"): (False, 2, 3, 0, 0, 0, 0, 2),
                    (3, "a"): (True, 0, 1, 0, 0, 0, 0, 0), (3, "b"): (True, 1, 0, 1, 0, 0, 0, 0)} and len(rows) == len(got)
+
+
+def test_a_small_merge_writes_little_more_than_itself(spark):
+    table = name()
+    at = lambda reports, run: latest_versions(landed(spark, [(r, run, {"address": f"run {run}"}) for r in reports]))
+    merge_into_current(at(range(500), 1), table)
+    files = {r["file_path"] for r in table_files(spark, table).collect()}
+    for run in (2, 3):
+        merge_into_current(at([5, 6, 1000 + run], run), table)
+        merge_into_current(at([5, 6, 1000 + run], run), table)
+    assert {r["file_path"] for r in table_files(spark, table).collect()} == files and scan_table(spark, f"{table}{CHANGES_SUFFIX}").count() == 12
+    known = {r[0]: (r["address"], r["versions"]) for r in current_table(spark, table).collect()}
+    assert len(known) == 502 and known[5] == ("run 3", 3) and known[7] == ("run 1", 1) and known[1002] == ("run 2", 1)
+    # An older version changes nothing but the count of runs; past the set share, changes move into the table.
+    merge_into_current(at(range(60), 0), table)
+    assert not table_exists(spark, f"{table}{CHANGES_SUFFIX}")
+    folded = {r[0]: (r["address"], r["versions"]) for r in current_table(spark, table).collect()}
+    assert folded == {r: (address, runs + (r < 60)) for r, (address, runs) in known.items()}
