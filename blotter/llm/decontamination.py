@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.words import PLAIN_WORDS, WordHashes, mixed, window_codes
@@ -100,13 +100,18 @@ def _filter(items: DataFrame) -> np.ndarray:
     return known.view(np.uint64)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by text and id, as neither need be unique; ids may be missing."""
+    return F.concat(F.lpad(F.hex(F.xxhash64(F.coalesce(docs["text"], F.lit("")))), 16, "0"), F.coalesce(F.concat(F.lit("="), docs["doc_id"].cast("string")), F.lit("")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document (``id``, its ``doc_id`` as text): n_words, n_hit and the benchmark ``items`` found in it.
+    """Per document (``row``, ``id``, its ``doc_id`` as text): n_words, n_hit and the benchmark ``items`` found in it.
 
     Words are runs of letters, digits and non-ASCII characters in lower case. A
     word is hit if it lies in an occurrence of any ten consecutive words of an
     item, or of all words of a shorter one. Null and empty texts have no words.
-    Rows with equal ids and word counts are reported once. Null ids stay null.
+    Rows with equal ids and texts are reported once. Null ids stay null.
     """
     fingerprints = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).mapInArrow(lambda rows: _scan(rows, None, 1, None), HIT)
     # Items that share a passage share its fingerprints: equal ones are joined once, with a list of their items.
@@ -116,7 +121,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         sizes = [r[0] for r in items.select("size").distinct().collect()]
     finally:
         items.unpersist()
-    scanned = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("binary")).mapInArrow(lambda rows: _scan(rows, sizes, 0, known), HIT)
+    scanned = docs.select(_row_key(docs), docs["text"].cast("binary")).mapInArrow(lambda rows: _scan(rows, sizes, 0, known), HIT)
     # Documents without hits pass through the same join under codes of their own, so that no task gets them all.
     keyed = scanned.withColumn("code", F.coalesce("code", F.xxhash64("id", "n_words")))
     other = items.select("code", F.col("size").alias("item_size"), F.col("around").alias("item_around"), "items")
@@ -133,15 +138,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     reached = F.max(F.col("start") + F.col("size")).over(Window.partitionBy("id", "n_words").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
     end = F.col("start") + F.col("size")
     new = F.greatest(end - F.greatest("start", F.coalesce(reached, F.lit(0))), F.lit(0))
-    return windows.withColumn("new", F.coalesce(new, F.lit(0))).groupBy("id", "n_words").agg(
+    found = windows.withColumn("new", F.coalesce(new, F.lit(0))).groupBy("id", "n_words").agg(
         F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    own_id = F.when(F.length("id") > 16, F.substring("id", 18, 1 << 20))
+    return found.select(F.col("id").alias("row"), own_id.alias("id"), "n_words", "n_hit", "items")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark, with their own columns."""
+    """The documents that share no window with the benchmark, with their own columns.
+
+    Each row is judged by its own text, whatever its id.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
-    leaks = broadcast_if_small(find_leaks(docs, benchmark).where("n_hit > 0").select(F.col("id").alias("_leak")).distinct().checkpoint())
-    return docs.join(leaks, docs["doc_id"].cast("string") == leaks["_leak"], "left_anti")
+    leaks = broadcast_if_small(find_leaks(docs, benchmark).where("n_hit > 0").select(F.col("row").alias("_leak")).checkpoint())
+    return docs.join(leaks, _row_key(docs) == leaks["_leak"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: Mapping[tuple, float],
         nodes = sized.groupBy(F.slice("path", 1, d).alias("path")).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.select("path", "capacity", weight(d).alias("weight"), F.slice("path", 1, d - 1).alias("parent"))
         given = _share(nodes.join(given.withColumnRenamed("path", "parent"), "parent"))
-    return leaves.join(given, "path")
+    return sized.select(*leaves.columns, allowed.alias("allowed")).join(given, "path")
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float] | None = None, total_tokens: float | None = None,
@@ -100,7 +100,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     light = docs.select("doc_id", path.alias("path"), count_tokens(F.col("text")).alias("tokens")).checkpoint()
     leaves = light.groupBy("path").agg(F.sum("tokens").alias("available"))
     budget = leaf_budgets(leaves, len(levels), weights or {}, total_tokens, max_epochs)
-    epochs = F.when(F.col("available") > 0, F.floor(F.round(F.col("given") / F.col("available"), 9))).otherwise(1).cast("int")
+    epochs = F.when(F.col("available") > 0, F.floor(F.round(F.col("given") / F.col("available"), 9))).otherwise(F.col("allowed").cast("int")).cast("int")
     plan = budget.select("path", epochs.alias("epochs"), F.greatest(F.col("given") - epochs * F.col("available"), F.lit(0.0)).alias("rest")).checkpoint()
 
     # Where in its order the last, partial pass of each leaf ends.

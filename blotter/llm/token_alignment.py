@@ -30,6 +30,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from blotter.llm.token_files import CUT, UNEVEN_SPACES
+from blotter.llm.words import ranges
 from blotter.sources.inputs import fresh_dir, read_input
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -69,11 +70,6 @@ def token_bytes(folder: str) -> tuple[Tokenizer, SentencePieceProcessor, list[by
     return whole, parts, plain, pieces
 
 
-def ranges(first: np.ndarray, many: np.ndarray) -> np.ndarray:
-    """``many`` whole numbers from each ``first`` on, one range after the other."""
-    return np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
-
-
 class Encoder:
     """Encodes texts with both tokenizers, each word once.
 

@@ -1,6 +1,7 @@
 import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -80,11 +81,47 @@ def test_token_files_hold_every_text(spark):
         start += part["n_tokens"]
         file = token_files.TokenFile(files, f"{root}/{part['path']}")
         assert len(file.sequence(part["n_sequences"] - 1)) == 64
+        marked = [file.mask(i).true_count for i in range(part["n_sequences"])]
+        assert sum(marked) == part["n_tokens"] == file.count() and set(marked[:-1]) <= {64}
         got += file.tokens(0, part["n_tokens"]).tolist()
     assert got == [i for t in texts for i in [*whole.encode(t or "", add_special_tokens=False).ids, 2]]
     assert token_files.token_documents(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_places_and_checksums_equal_plain_encoding(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    texts, want, start = odd_texts(), {}, 0
+    for i, text in enumerate(texts):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+        want[i] = start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
+        start += len(ids)
+    assert {r[0]: tuple(r)[1:] for r in token_files.token_documents(frame(spark, texts)).collect()} == want
+    # Shuffled, copies of a document no longer follow each other, and all of them are there.
+    copies = token_files.token_documents(frame(spark, [f"text {i % 8}" for i in range(80)], [i % 8 for i in range(80)]), seed=1).orderBy("start").collect()
+    ids = [r["doc_id"] for r in copies]
+    assert sorted(ids) == sorted(i % 8 for i in range(80)) and sum(a == b for a, b in zip(ids, ids[1:])) < 30
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    # Rows without an id, and rows that share one.
+    passage = " ".join(f"leak{i}" for i in range(15))
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = frame(spark, [passage, "clean " * 15, passage, "other " * 15, "clean " * 15], [None, None, 4, 4, 5])
+    found = sorted((r["id"] or "", r["n_hit"]) for r in decontamination.find_leaks(docs, items).collect())
+    assert found == [("", 0), ("", 15), ("4", 0), ("4", 15), ("5", 0)]
+    assert sorted((r["doc_id"] or 0, r["text"][:5]) for r in decontamination.without_leaks(docs, items).collect()) == [(0, "clean"), (4, "other"), (5, "clean")]
+
+
+def test_groups_of_weight_zero_stay_out(spark):
+    docs = frame(spark, ["", None, "a b", "c d"]).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "de").otherwise("en"))
+    blank = docs.where("doc_id < 2")
+    for rows in (docs, blank):
+        mixed, _ = mixing.mix(rows, {"lang": F.col("lang")}, {("de",): 0})
+        assert {r["lang"] for r in mixed.collect()} == {"en"}
+
+
 def test_archives_round_trip_and_lookup(spark):
     rows = [(1, "http://www.Example.com/A?b=1#c", "<p>x</p>"), (2, "http://example.com/b", "<p>x</p>"), (3, None, None), (4, "http://[broken", ""), (5, "http://other.org", "ü" * 5000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
