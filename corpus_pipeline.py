@@ -35,8 +35,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token files and list where each document lies in them."""
-    return token_files.token_documents(docs)
+    """Write token files and list where each document lies in them.
+
+    Documents are shuffled, as repeated ones would follow each other otherwise.
+    """
+    return token_files.token_documents(docs, seed=0)
 
 
 STAGES = [
