@@ -34,7 +34,7 @@ ROWS_PER_BATCH = 256
 END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Encoded pieces of text that a worker process remembers.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 
 # The tokenizer starts a new word at a single space between other characters,
 # so text can be cut there and each piece encoded on its own.
@@ -114,8 +114,8 @@ def write_part(rows: Iterator[pa.RecordBatch], folder: str, tokenizer: str, leng
     encoder, filesystem_, name = None, None, None
     pending, held, total, sequences, ids, sizes = [], 0, 0, 0, [], []
     for batch in rows:
-        for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512)
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
             if encoder is None:
                 encoder = piece_encoder(tokenizer)
                 kind = np.dtype(encoder.id_type)
