@@ -34,7 +34,9 @@ ROWS_PER_BATCH = 256
 END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Encoded pieces of text that a worker process remembers.
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 350_000
+# Pieces that are encoded at once.
+ENCODED_AT_ONCE = 10_000
 
 # The tokenizer starts a new word at a single space between other characters,
 # so text can be cut there and each piece encoded on its own.
@@ -83,7 +85,8 @@ class PieceEncoder:
         if len(self.number) > CACHE_ENTRIES:
             self._forget()
         if new := list(set().union(*cut).difference(self.number)):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = [e.ids for i in range(0, len(new), ENCODED_AT_ONCE)
+                     for e in self.tokenizer.encode_batch_fast(new[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
             self.number.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.id_type)])
             self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
