@@ -2,19 +2,23 @@
 
 Every word position starts a suffix. Suffixes are split by their first words
 into groups that fit into memory: a short prefix where few suffixes share it, a
-longer one where many do. Each group is a subtree of the corpus's suffix tree.
-Its inner nodes at least a window deep are the repeats; below such a node the
-earliest suffix stays and the windows at the others go.
-
-Trees are cut off at the depth of a window and nodes are told apart by 64-bit
-codes of their word sequences, so a subtree is a sorted array of codes.
-Suffixes whose window cannot repeat, as a filter over the whole corpus tells,
-are left out.
+longer one where many do. Each group is a subtree of the corpus's suffix tree,
+built from the root down: leaves below a node part by their next words, and a
+leaf left alone is done. Nodes that still hold several leaves at the depth of a
+window are the repeats. Below each, the earliest suffix stays and the windows at
+the others go; neighbouring windows of a document join to its longest repeats.
+
+Neighbouring suffixes share most of their words. To send these once, suffixes
+travel in runs, grouped by the prefix of one place that equal windows agree on.
+Tasks build the same trees over their own documents first, so that a passage
+found everywhere leaves each task once. Suffixes whose window cannot repeat, as
+a filter over the whole corpus tells, are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +28,14 @@ from pyspark.sql import types as T
 
 from blotter.llm.columns import unused
 from blotter.llm.sketches import Bits, power_of_two, repeated_keys
-from blotter.llm.words import WordHashes, window_codes
+from blotter.llm.words import WordHashes, ranges, window_codes
 from blotter.sources.inputs import read_input
 
 WINDOW = 20
 # Words of the part of each window that the filter looks at.
 GRAM = 10
+# Words by which a tree grows at a time.
+EDGE = 5
 # Filter bits per word, and the bounds of its size. Past the upper bound more
 # suffixes without a repeat reach the trees, which sort them out.
 BITS_PER_WORD = 1
@@ -38,7 +44,7 @@ MIN_BITS, MAX_BITS = 1 << 16, 1 << 28
 PREFIXES = (1, 2, 4, 8)
 PREFIX_SLOTS = 1 << 14
 GROUP_SIZE = 2_000_000
-# Windows that a task gathers before it hands them to their groups.
+# Suffixes that a task gathers before it hands them to their groups.
 BLOCK = 1_000_000
 
 
@@ -79,31 +85,119 @@ class Plan:
     def __init__(self, counts: np.ndarray):
         self.groups, self.parts, total = np.full(counts.shape, -1, np.int64), np.ones(counts.shape[1], np.int64), 0
         for level, shared in enumerate(counts):
-            last = level == len(counts) - 1
             fits = (shared <= GROUP_SIZE) & (shared > 0)
             ends = np.cumsum(np.where(fits, shared, 0))
             self.groups[level, fits] = total + ends[fits] // GROUP_SIZE
             total += int(ends[-1]) // GROUP_SIZE + 1
-            if last:
-                # Even the longest prefix is too common: only equal windows must stay together.
-                for slot in np.flatnonzero(shared > GROUP_SIZE):
-                    self.groups[level, slot], self.parts[slot] = total, -(-shared[slot] // GROUP_SIZE)
-                    total += int(self.parts[slot])
+        # Even the longest prefix is too common: only equal windows must stay together.
+        for slot in np.flatnonzero(shared > GROUP_SIZE):
+            self.groups[level, slot], self.parts[slot] = total, -(-shared[slot] // GROUP_SIZE)
+            total += int(self.parts[slot])
         self.total = total
 
-    def group(self, prefixes: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
-        found = np.full(len(codes), -1, np.int64)
-        for level, slots in enumerate(prefixes):
+    def place(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First group, and number of groups, for prefixes given by their slots at each level."""
+        found, parts = np.full(slots.shape[1], -1, np.int64), np.ones(slots.shape[1], np.int64)
+        for level, own in enumerate(slots):
             unsettled = found < 0
-            found[unsettled] = self.groups[level, slots[unsettled]]
-        parts = self.parts[prefixes[-1]].astype(np.uint64)
-        return found + np.where(unsettled, codes % parts, 0).astype(np.int64)
+            found[unsettled] = self.groups[level, own[unsettled]]
+        parts[unsettled] = self.parts[own[unsettled]]
+        return found, parts
 
 
-def _suffixes(words: np.ndarray, repeats: Bits) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Starts of the windows that may repeat, and the slots of their prefixes."""
-    at = np.flatnonzero(repeats.has(_smallest(words)))
-    return at, [(window_codes(words, n)[at] & np.uint64(PREFIX_SLOTS - 1)).astype(np.int64) for n in PREFIXES] if len(at) else []
+class Runs(NamedTuple):
+    """Neighbouring suffixes: ``many`` from each of ``starts`` on, in the text told by ``ids`` and ``digests``."""
+
+    ids: np.ndarray
+    digests: np.ndarray
+    starts: np.ndarray
+    many: np.ndarray
+
+    def take(self, order: np.ndarray) -> Runs:
+        return Runs(*(x[order] for x in self))
+
+
+RUN_KINDS = (np.int64, np.int64, np.int32, np.int32)
+PACKET = "group long, ids binary, digests binary, starts binary, many binary, words binary"
+FOUND = "doc_id long, digest long, starts array<int>, ends array<int>"
+
+
+def _suffixes(words: np.ndarray, repeats: Bits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes whose windows may repeat: their starts, lengths, and the slots of their prefixes."""
+    low = _smallest(words)
+    at = np.flatnonzero(repeats.has(low))
+    if not len(at):
+        return at, at, np.zeros((len(PREFIXES), 0), np.int64)
+    edges = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (low[at[1:]] != low[at[:-1]])]))
+    first = at[edges]
+    # All windows of a run have the same smallest k-gram; the prefix is read from there.
+    near = window_codes(words, GRAM)[first[:, None] + np.arange(WINDOW - GRAM + 1)]
+    anchor = first + (near == low[first][:, None]).argmax(axis=1)
+    slots = np.stack([window_codes(words, n)[anchor] & np.uint64(PREFIX_SLOTS - 1) for n in PREFIXES]).astype(np.int64)
+    return first, np.diff(np.append(edges, len(at))), slots
+
+
+def deep_nodes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leaves that share a whole window with another leaf, node by node, and the node of each.
+
+    ``at`` holds the places in ``words`` where the suffixes start. Leaves of a
+    node keep the order of ``at``.
+    """
+    edges = window_codes(words, EDGE)
+    leaves, node = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for depth in range(0, WINDOW, EDGE):
+        edge = edges[at[leaves] + depth]
+        order = np.lexsort((edge, node))
+        leaves, node, edge = leaves[order], node[order], edge[order]
+        node = np.cumsum(np.concatenate([[False], (edge[1:] != edge[:-1]) | (node[1:] != node[:-1])])[:len(node)])
+        inner = np.bincount(node)[node] > 1
+        leaves, node = leaves[inner], node[inner]
+    return leaves, node
+
+
+def later_suffixes(runs: Runs, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each suffix of ``runs``, whether its window also starts earlier; runs are sorted, and begin ``at`` these words."""
+    leaves, node = deep_nodes(words, ranges(at, runs.many))
+    later = np.zeros(runs.many.sum(), bool)
+    if len(leaves):
+        run = np.repeat(np.arange(len(at)), runs.many)[leaves]
+        ids, digests, starts = runs.ids[run], runs.digests[run], ranges(runs.starts, runs.many)[leaves]
+        fresh = np.concatenate([[True], node[1:] != node[:-1]])
+        text = np.flatnonzero(fresh | np.concatenate([[True], (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])]))
+        own_first = np.repeat(np.minimum.reduceat(starts, text), np.diff(np.append(text, len(starts))))
+        later[leaves] = (ids != ids[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]) | (starts != own_first)
+    return later
+
+
+def _cut(runs: Runs, chosen: np.ndarray, alone: np.ndarray) -> tuple[Runs, np.ndarray, np.ndarray]:
+    """The chosen suffixes as runs again, one by one where ``alone`` says so; the old run of each, and its place there."""
+    run = np.repeat(np.arange(len(runs.many)), runs.many)
+    at = np.flatnonzero(chosen)
+    own = run[at]
+    edges = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(own) > 0) | alone[own[1:]]])[:len(at)])
+    old = own[edges]
+    inside = at[edges] - (np.cumsum(runs.many) - runs.many)[old]
+    return Runs(runs.ids[old], runs.digests[old], runs.starts[old] + inside, np.diff(np.append(edges, len(at)))), old, inside
+
+
+def _packets(groups: np.ndarray, runs: Runs, words: np.ndarray | None = None, at: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """One row for each group, with its runs and their words."""
+    order = np.argsort(groups, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1) if len(order) else []:
+        own = runs.take(part)
+        text = b"" if words is None else words[ranges(at[part], own.many + WINDOW - 1)].tobytes()
+        columns = [x.astype(kind).tobytes() for x, kind in zip(own, RUN_KINDS)]
+        yield pa.RecordBatch.from_arrays([pa.array([groups[part[0]]], pa.int64()), *(pa.array([x], pa.binary()) for x in (*columns, text))],
+                                         ["group", "ids", "digests", "starts", "many", "words"])
+
+
+def _unpacked(rows: pa.Table) -> tuple[Runs, np.ndarray]:
+    arrays = [np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[c]]) for c, kind in zip(("ids", "digests", "starts", "many", "words"), (*RUN_KINDS, np.uint64))]
+    return Runs(*arrays[:2], *(x.astype(np.int64) for x in arrays[2:4])), arrays[4]
+
+
+def _sorted(runs: Runs) -> np.ndarray:
+    return np.lexsort((runs.starts, runs.digests, runs.ids))
 
 
 def _words(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Iterator[np.ndarray]:
@@ -112,86 +206,98 @@ def _words(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Iterator[n
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``starts``: places of windows that also start earlier, for each document with any.
+    """Passages made of windows that also start earlier, for each text with any.
+
+    Returns ``doc_id``, ``digest`` (``xxhash64`` of the text in bytes), and the
+    ``starts`` and ``ends`` of its passages, counted in words.
 
-    Earlier means in a document with a smaller id, or further up in the same one.
-    Rows that share an id count as one document seen again, and do not repeat
-    each other; rows without an id are left out.
+    Earlier means in a document with a smaller id, or further up in the same
+    text. Rows that share an id do not repeat each other, whether their texts
+    are equal or not; rows without an id are left out.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    text = F.col("text").cast("binary")
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("digest"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def selected(batch: pa.RecordBatch) -> np.ndarray:
         hashes = WordHashes()
-        return np.concatenate([np.zeros(0, np.uint64), *(_selected(w) for w in _words(batch, 1, hashes))])
+        return np.concatenate([np.zeros(0, np.uint64), *(_selected(w) for w in _words(batch, 0, hashes))])
 
-    repeats = repeated_keys(texts, selected, power_of_two(size // 6 * BITS_PER_WORD, MIN_BITS, MAX_BITS))
+    repeats = repeated_keys(texts.select("text"), selected, power_of_two(size // 6 * BITS_PER_WORD, MIN_BITS, MAX_BITS))
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, hashes = np.zeros((len(PREFIXES), PREFIX_SLOTS), np.int64), WordHashes()
         for batch in rows:
-            for words in _words(batch, 1, hashes):
-                for level, slots in enumerate(_suffixes(words, repeats)[1]):
-                    total[level] += np.bincount(slots, minlength=PREFIX_SLOTS)
+            for words in _words(batch, 0, hashes):
+                _, many, slots = _suffixes(words, repeats)
+                for level, own in enumerate(slots):
+                    np.add.at(total[level], own, many)
         level, slot = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(slot), pa.array(total[level, slot])], ["level", "slot", "n"])
 
     counts = np.zeros((len(PREFIXES), PREFIX_SLOTS), np.int64)
-    for level, slot, n in texts.mapInArrow(count, "level long, slot long, n long").groupBy("level", "slot").agg(F.sum("n")).collect():
+    for level, slot, n in texts.select("text").mapInArrow(count, "level long, slot long, n long").groupBy("level", "slot").agg(F.sum("n")).collect():
         counts[level, slot] = n
     plan = Plan(counts)
 
+    def found(runs: Runs) -> Iterator[pa.RecordBatch]:
+        """Repeats on their way back to their documents; their groups are below zero."""
+        return _packets(-1 - runs.ids % plan.total, runs)
+
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, n = WordHashes(), [], 0
+        hashes, held, n, offset = WordHashes(), [], 0, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            groups, codes, ids, starts = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(groups, kind="stable")
-            cuts = np.flatnonzero(np.diff(groups[order])) + 1
-            for part in np.split(order, cuts):
-                yield pa.RecordBatch.from_pydict({"group": pa.array([groups[part[0]]], pa.int64()), "codes": [codes[part].tobytes()],
-                                                  "ids": [ids[part].tobytes()], "starts": [starts[part].tobytes()]})
+            *columns, at, slots = (np.concatenate(x, axis=-1) for x in list(zip(*held))[:-1])
+            words, runs = np.concatenate([x[-1] for x in held]), Runs(*columns)
+            order = _sorted(runs)
+            runs, at = runs.take(order), at[order]
+            groups, parts = plan.place(slots[:, order])
+            later = later_suffixes(runs, words, at)
+            yield from found(_cut(runs, later, np.zeros(len(at), bool))[0])
+            left, old, inside = _cut(runs, ~later, parts > 1)
+            at, groups, parts = at[old] + inside, groups[old], parts[old]
+            if (parts > 1).any():
+                groups = groups + (window_codes(words, WINDOW)[at] % parts.astype(np.uint64)).astype(np.int64)
+            yield from _packets(groups, left, words, at)
 
         for batch in rows:
-            for doc_id, words in zip(batch.column(0).to_pylist(), _words(batch, 1, hashes)):
-                at, prefixes = _suffixes(words, repeats)
-                if len(at):
-                    codes = window_codes(words, WINDOW)[at]
-                    held.append((plan.group(prefixes, codes), codes, np.full(len(at), doc_id, np.int64), at.astype(np.int32)))
-                    n += len(at)
+            for doc_id, digest, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), _words(batch, 0, hashes)):
+                starts, many, slots = _suffixes(words, repeats)
+                if len(starts):
+                    held.append((np.full(len(starts), doc_id), np.full(len(starts), digest), starts, many, starts + offset, slots, words))
+                    n, offset = n + int(many.sum()), offset + len(words)
                 if n >= BLOCK:
                     yield from flush()
-                    held, n = [], 0
+                    held, n, offset = [], 0, 0
         if held:
             yield from flush()
 
     def subtree(rows: pa.Table) -> pa.Table:
-        codes, ids, starts = (np.concatenate([np.frombuffer(x, kind) for x in rows[c].to_pylist()]) for c, kind in (("codes", np.uint64), ("ids", np.int64), ("starts", np.int32)))
-        order = np.lexsort((starts, ids, codes))
-        codes, ids, starts = codes[order], ids[order], starts[order]
-        # Leaves below one node stand together, the earliest first.
-        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        first = np.repeat(first, np.diff(np.concatenate([first, [len(codes)]])))
-        later = (ids != ids[first]) | (starts != starts[first])
-        ids, starts = ids[later], starts[later]
-        # What was found goes back to documents in packets, one for each part of the ids.
-        parts = ids % plan.total
-        order = np.argsort(parts, kind="stable")
-        packets = np.split(order, np.flatnonzero(np.diff(parts[order])) + 1) if len(order) else []
-        return pa.table({"part": pa.array([parts[p[0]] for p in packets], pa.int64()), "ids": pa.array([ids[p].tobytes() for p in packets], pa.binary()),
-                         "starts": pa.array([starts[p].tobytes() for p in packets], pa.binary())})
+        runs, words = _unpacked(rows)
+        if rows["group"][0].as_py() < 0:
+            return rows.select(["group", "ids", "digests", "starts", "many", "words"])
+        order, lengths = _sorted(runs), runs.many + WINDOW - 1
+        at = (np.cumsum(lengths) - lengths)[order]
+        runs = runs.take(order)
+        again = found(_cut(runs, later_suffixes(runs, words, at), np.zeros(len(at), bool))[0])
+        return pa.Table.from_batches(again, rows.schema)
 
     def by_document(rows: pa.Table) -> pa.Table:
-        ids, starts = (np.concatenate([np.frombuffer(x, kind) for x in rows[c].to_pylist()]) for c, kind in (("ids", np.int64), ("starts", np.int32)))
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
-        cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([cuts, [len(ids)]]), pa.int32()), pa.array(starts))
-        return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()), "starts": lists})
-
-    dealt = texts.mapInArrow(deal, "group long, codes binary, ids binary, starts binary")
-    packets = dealt.groupBy("group").applyInArrow(subtree, "part long, ids binary, starts binary")
-    return packets.groupBy("part").applyInArrow(by_document, "doc_id long, starts array<int>")
+        runs, _ = _unpacked(rows)
+        ids, digests, starts, many = runs.take(_sorted(runs))
+        text = np.concatenate([[True], (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])])
+        # Positions that grow from text to text, so that passages are joined for all texts at once.
+        shift = np.cumsum(text) << 32
+        ends = np.maximum.accumulate(starts + many + WINDOW - 1 + shift)
+        fresh = np.flatnonzero(np.concatenate([[True], (starts + shift)[1:] > ends[:-1]]))
+        ends = (ends - shift)[np.append(fresh[1:], len(ends)) - 1]
+        cuts = pa.array(np.append(np.flatnonzero(text[fresh]), len(fresh)), pa.int32())
+        lists = [pa.ListArray.from_arrays(cuts, pa.array(x, pa.int32())) for x in (starts[fresh], ends)]
+        return pa.table({"doc_id": ids[text], "digest": digests[text], "starts": lists[0], "ends": lists[1]})
+
+    dealt = texts.select("text", "doc_id", "digest").mapInArrow(deal, PACKET)
+    return dealt.groupBy("group").applyInArrow(subtree, PACKET).groupBy("group").applyInArrow(by_document, FOUND)
 
 
 def drop_repeated_passages(docs: DataFrame) -> tuple[DataFrame, str, str]:
@@ -199,33 +305,31 @@ def drop_repeated_passages(docs: DataFrame) -> tuple[DataFrame, str, str]:
 
     Returns the documents with all their columns, their ``text`` now the words
     kept, joined by single spaces, and the names of two columns added: words
-    before, and words removed. Null texts stay null and have no words.
+    before, and words removed. Null texts stay null and have no words. Rows
+    without a ``doc_id`` keep all their words, and rows that share one do not
+    repeat each other.
     """
-    found = find_repeats(docs)
-    n_words, n_removed, starts = unused(docs, "n_words"), unused(docs, "n_removed"), unused(docs, "starts")
+    n_words, n_removed, starts, ends = (unused(docs, x) for x in ("n_words", "n_removed", "starts", "ends"))
     at = [c.lower() for c in docs.columns].index("text")
 
     def apply(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            *columns, gone = batch.columns
+            *columns, first, last = batch.columns
             texts, before, removed = [], [], []
-            for text, windows in zip(columns[at].cast(pa.binary()), gone):
+            for text, begins, stops in zip(columns[at].cast(pa.binary()), first.to_pylist(), last.to_pylist()):
                 text = text.as_py()
                 words = (text or b"").split()
                 before.append(len(words))
-                if windows.is_valid:
-                    change = np.zeros(len(words) + 1, np.int64)
-                    begin = np.unique(windows.values.to_numpy())
-                    change[begin] += 1
-                    change[begin + WINDOW] -= 1
-                    words = [w for w, inside in zip(words, np.cumsum(change).tolist()) if not inside]
+                if begins:
+                    words = [w for i, j in zip([0, *stops], [*begins, len(words)]) for w in words[i:j]]
                 removed.append(before[-1] - len(words))
                 texts.append(None if text is None else b" ".join(words))
             columns[at] = pa.array(texts, pa.binary()).cast(columns[at].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(removed, pa.int64())], [*batch.schema.names[:-1], n_words, n_removed])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(removed, pa.int64())], [*batch.schema.names[:-2], n_words, n_removed])
 
-    gone = found.select(F.col("doc_id").alias("_id"), F.col("starts").alias(starts))
-    joined = docs.join(gone, docs["doc_id"] == gone["_id"], "left").drop("_id")
+    found = find_repeats(docs)
+    same = (docs["doc_id"] == found["doc_id"]) & (F.xxhash64(docs["text"].cast("binary")) == found["digest"])
+    joined = docs.join(found, same, "left").select(*(docs[c] for c in docs.columns), found["starts"].alias(starts), found["ends"].alias(ends))
     schema = T.StructType([*docs.schema.fields, T.StructField(n_words, T.LongType()), T.StructField(n_removed, T.LongType())])
     return joined.mapInArrow(apply, schema), n_words, n_removed
 

@@ -1,9 +1,10 @@
+import numpy as np
+
+from blotter.llm import passage_dedup
 from blotter.llm.line_dedup import drop_repeated_lines
-from blotter.llm.passage_dedup import Plan, drop_repeated_passages
+from blotter.llm.passage_dedup import Plan, deep_nodes, drop_repeated_passages
 from tests.llm.corpus import LOWER, WORDS, frame, odd_texts
 
-import numpy as np
-
 
 def test_repeated_passages_match_brute_force(spark):
     texts = odd_texts()
@@ -40,8 +41,9 @@ def test_repeated_lines_match_brute_force(spark):
 
 def test_rows_of_one_document_do_not_repeat_each_other(spark):
     text = odd_texts()[5]
-    out, _, n_removed = drop_repeated_passages(frame(spark, [text, text], [4, 4]))
-    assert [r[n_removed] for r in out.collect()] == [0, 0]
+    longer = f"{text} {text} and more"
+    out, _, n_removed = drop_repeated_passages(frame(spark, [text, text, longer, text, text], [4, 4, 4, None, 5]))
+    assert sorted((r["doc_id"] or 0, r[n_removed]) for r in out.collect()) == [(0, 0), (4, 0), (4, 0), (4, 120), (5, 120)]
 
 
 def test_empty_tables(spark):
@@ -49,11 +51,25 @@ def test_empty_tables(spark):
     assert drop_repeated_lines(frame(spark, ["x"]).limit(0))[0].count() == 0
 
 
-def test_common_prefixes_are_split_and_equal_windows_stay_together():
+def test_deep_nodes_hold_the_leaves_that_share_a_window():
+    passage = np.arange(100, 120)
+    words = np.concatenate([[1], passage, [2], passage[:19], [3], passage, np.arange(200, 220)]).astype(np.uint64)
+    leaves, node = deep_nodes(words, np.array([0, 1, 22, 42, 43]))
+    assert leaves.tolist() == [1, 3] and node[0] == node[1]
+
+
+def test_splitting_groups_changes_no_result(spark, monkeypatch):
+    texts = odd_texts() + [f"{odd_texts()[5]} {i}" for i in range(30)]
+    rows = lambda: sorted((r["doc_id"], r["text"] or "") for r in drop_repeated_passages(frame(spark, texts))[0].collect())
+    expected = rows()
+    monkeypatch.setattr(passage_dedup, "GROUP_SIZE", 40)
+    monkeypatch.setattr(passage_dedup, "BLOCK", 100)
+    assert rows() == expected
+
+
+def test_common_prefixes_are_split_over_several_groups():
     counts = np.zeros((4, 8), np.int64)
     counts[:, 1], counts[:, 2] = 5_000_000, 10
     plan = Plan(counts)
-    codes = np.arange(100, dtype=np.uint64)
-    groups = plan.group([np.ones(100, np.int64)] * 4, codes)
-    assert len(set(groups)) == 3 and (groups == plan.group([np.ones(100, np.int64)] * 4, codes)).all()
-    assert len(set(plan.group([np.full(100, 2)] * 4, codes))) == 1
+    first, parts = plan.place(np.array([[1, 2]] * 4))
+    assert parts.tolist() == [3, 1] and first[0] + 3 == plan.total and first[1] == 0
