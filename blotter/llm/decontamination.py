@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.words import PLAIN_WORDS, WordHashes, mixed, window_codes
+from blotter.llm.words import PLAIN, mixed, window_codes, word_codes
 from blotter.operators.enrich import broadcast_if_small
 from blotter.sources.inputs import ensure_checkpoint_dir, read_input
 
@@ -34,11 +34,13 @@ def _kept(codes: np.ndarray, span: int) -> np.ndarray:
     if len(codes) < span:
         return np.zeros(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(codes[::-1], span)[::-1]
-    return np.unique(np.arange(len(windows)) + span - 1 - windows.argmin(axis=1))
+    places = np.arange(len(windows)) + span - 1 - windows.argmin(axis=1)
+    # They never go back from one run to the next.
+    return places[np.concatenate([[True], places[1:] != places[:-1]])]
 
 
 def _fingerprints(words: np.ndarray, sizes: list[int], edge: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each window size: the size, codes, places, and the hashes around each place.
+    """For each window size: the size, codes, places, and the word codes around every place of the text.
 
     Full windows are winnowed. Shorter ones, of benchmark items with few words,
     are compared whole.
@@ -47,10 +49,10 @@ def _fingerprints(words: np.ndarray, sizes: list[int], edge: int) -> Iterator[tu
         if size == WINDOW:
             codes = window_codes(words, GRAM)
             at = _kept(codes, WINDOW - GRAM + 1)
-            reach = WINDOW - GRAM
-            padded = np.concatenate([np.full(reach, edge, np.uint64), words, np.full(reach, edge, np.uint64)])
-            around = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + reach)[at] if len(at) else np.zeros((0, 1), np.uint64)
-            yield size, codes[at], at, around
+            if len(at):
+                border = np.full(WINDOW - GRAM, edge, np.uint64)
+                padded = np.concatenate([border, words, border])
+                yield size, codes[at], at, np.lib.stride_tricks.sliding_window_view(padded, WINDOW + len(border))
         elif len(words) >= size:
             codes = window_codes(words, size)
             yield size, mixed(codes + np.uint64(size)), np.arange(len(codes)), np.lib.stride_tricks.sliding_window_view(words, size)
@@ -61,19 +63,18 @@ def _scan(rows: Iterator[pa.RecordBatch], sizes: list[int] | None, edge: int, kn
 
     Without ``sizes``, each text is a benchmark item and has windows of its own size.
     """
-    hashes = WordHashes()
     for batch in rows:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             ids, counts, codes, lengths, places, around = [], [], [], [], [], []
             for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                words = hashes.of((text or b"").translate(PLAIN_WORDS).split())
+                words = word_codes(text, PLAIN)
                 found = False
                 for size, code, at, near in _fingerprints(words, sizes or [min(WINDOW, len(words)) or WINDOW], edge):
                     if known is not None:
                         slot = code & np.uint64(FILTER_BITS - 1)
                         hit = (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                        code, at, near = code[hit], at[hit], near[hit]
+                        code, at = code[hit], at[hit]
                     n = len(code)
                     if n:
                         found = True
@@ -82,7 +83,7 @@ def _scan(rows: Iterator[pa.RecordBatch], sizes: list[int] | None, edge: int, kn
                         lengths += [size] * n
                         codes += code.view(np.int64).tolist()
                         places += at.tolist()
-                        around += near.view(np.int64).tolist() if near.flags.c_contiguous else np.ascontiguousarray(near).view(np.int64).tolist()
+                        around += near[at].view(np.int64).tolist()
                 if not found:
                     for column, value in ((ids, key), (counts, len(words)), (codes, None), (lengths, None), (places, None), (around, None)):
                         column.append(value)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from blotter.llm.columns import unused
 from blotter.llm.sketches import Bits, power_of_two, repeated_keys
-from blotter.llm.words import WordHashes, ranges, window_codes
+from blotter.llm.words import AS_WRITTEN, ranges, window_codes, word_codes
 from blotter.sources.inputs import read_input
 
 WINDOW = 20
@@ -58,9 +58,8 @@ def _over_runs(values: np.ndarray, span: int, best: np.ufunc) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
-def _smallest(words: np.ndarray) -> np.ndarray:
-    """For each window, the smallest code among its k-grams; equal windows agree on it."""
-    codes = window_codes(words, GRAM)
+def _smallest(codes: np.ndarray) -> np.ndarray:
+    """For each window, the smallest of its k-grams' codes; equal windows agree on it."""
     span = WINDOW - GRAM + 1
     return _over_runs(codes, span, np.minimum) if len(codes) >= span else codes[:0]
 
@@ -71,11 +70,11 @@ def _selected(words: np.ndarray) -> np.ndarray:
     Neighbouring windows that share their smallest k-gram give it once, so that
     a code counted twice means a second place in the corpus.
     """
-    low = _smallest(words)
+    codes = window_codes(words, GRAM)
+    low, edge = _smallest(codes), np.zeros(WINDOW - GRAM, np.uint64)
     if not len(low):
         return low
     # A k-gram is selected if it is the smallest of a window around it.
-    codes, edge = window_codes(words, GRAM), np.zeros(WINDOW - GRAM, np.uint64)
     return codes[_over_runs(np.concatenate([edge, low, edge]), WINDOW - GRAM + 1, np.maximum) == codes]
 
 
@@ -124,14 +123,15 @@ FOUND = "doc_id long, digest long, starts array<int>, ends array<int>"
 
 def _suffixes(words: np.ndarray, repeats: Bits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of suffixes whose windows may repeat: their starts, lengths, and the slots of their prefixes."""
-    low = _smallest(words)
+    codes = window_codes(words, GRAM)
+    low = _smallest(codes)
     at = np.flatnonzero(repeats.has(low))
     if not len(at):
         return at, at, np.zeros((len(PREFIXES), 0), np.int64)
     edges = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (low[at[1:]] != low[at[:-1]])]))
     first = at[edges]
     # All windows of a run have the same smallest k-gram; the prefix is read from there.
-    near = window_codes(words, GRAM)[first[:, None] + np.arange(WINDOW - GRAM + 1)]
+    near = codes[first[:, None] + np.arange(WINDOW - GRAM + 1)]
     anchor = first + (near == low[first][:, None]).argmax(axis=1)
     slots = np.stack([window_codes(words, n)[anchor] & np.uint64(PREFIX_SLOTS - 1) for n in PREFIXES]).astype(np.int64)
     return first, np.diff(np.append(edges, len(at))), slots
@@ -200,9 +200,9 @@ def _sorted(runs: Runs) -> np.ndarray:
     return np.lexsort((runs.starts, runs.digests, runs.ids))
 
 
-def _words(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Iterator[np.ndarray]:
-    for text in batch.column(column):
-        yield hashes.of((text.as_py() or b"").split())
+def _words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for text in batch.column(0):
+        yield word_codes(text.as_py(), AS_WRITTEN)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -220,15 +220,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def selected(batch: pa.RecordBatch) -> np.ndarray:
-        hashes = WordHashes()
-        return np.concatenate([np.zeros(0, np.uint64), *(_selected(w) for w in _words(batch, 0, hashes))])
+        return np.concatenate([np.zeros(0, np.uint64), *(_selected(w) for w in _words(batch))])
 
     repeats = repeated_keys(texts.select("text"), selected, power_of_two(size // 6 * BITS_PER_WORD, MIN_BITS, MAX_BITS))
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, hashes = np.zeros((len(PREFIXES), PREFIX_SLOTS), np.int64), WordHashes()
+        total = np.zeros((len(PREFIXES), PREFIX_SLOTS), np.int64)
         for batch in rows:
-            for words in _words(batch, 0, hashes):
+            for words in _words(batch):
                 _, many, slots = _suffixes(words, repeats)
                 for level, own in enumerate(slots):
                     np.add.at(total[level], own, many)
@@ -245,7 +244,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         return _packets(-1 - runs.ids % plan.total, runs)
 
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, n, offset = WordHashes(), [], 0, 0
+        held, n, offset = [], 0, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             *columns, at, slots = (np.concatenate(x, axis=-1) for x in list(zip(*held))[:-1])
@@ -262,7 +261,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             yield from _packets(groups, left, words, at)
 
         for batch in rows:
-            for doc_id, digest, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), _words(batch, 0, hashes)):
+            for doc_id, digest, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), _words(batch)):
                 starts, many, slots = _suffixes(words, repeats)
                 if len(starts):
                     held.append((np.full(len(starts), doc_id), np.full(len(starts), digest), starts, many, starts + offset, slots, words))

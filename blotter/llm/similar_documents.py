@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.set_trie import SetTrie
 from blotter.llm.sketches import power_of_two, rough_counts
-from blotter.llm.words import WordHashes, mixed, window_codes
+from blotter.llm.words import LOWER_CASE, mixed, window_codes, word_codes
 from blotter.operators.enrich import broadcast_if_small
 from blotter.operators.graph import connected_components
 from blotter.sources.inputs import ensure_checkpoint_dir, read_input
@@ -43,9 +43,9 @@ MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 22
 TREE_SHINGLES = 1_500_000
 
 
-def shingles(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+def shingles(text: bytes | None) -> np.ndarray:
     """Sorted codes of the distinct word shingles; a text of fewer words is one shingle."""
-    words = hashes.of((text or b"").lower().split())
+    words = word_codes(text, LOWER_CASE)
     if 0 < len(words) < SHINGLE:
         return mixed(window_codes(words, len(words)) + np.uint64(len(words)))
     return np.unique(window_codes(words, SHINGLE))
@@ -65,11 +65,11 @@ def _noted(texts: DataFrame, percent: int, buckets: int) -> DataFrame:
     limit = np.uint64(int(SEEN_SHARE * 2**64))
 
     def note(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in rows:
             for start in range(0, batch.num_rows, SLICE):
                 part, number = batch.slice(start, SLICE), number + 1
-                sets = [shingles(text.as_py(), hashes) for text in part.column(1)]
+                sets = [shingles(text.as_py()) for text in part.column(1)]
                 sizes = np.array([len(s) for s in sets])
                 low = [s[:np.searchsorted(s, limit)] for s in sets]
                 owners = np.repeat(np.arange(len(sets)), [len(x) for x in low])
@@ -121,11 +121,10 @@ def _sets(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """``id``, ``n`` and the shingle codes of the candidates, from their texts."""
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in rows:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                sets = [shingles(text.as_py(), hashes) for text in part.column(2)]
+                sets = [shingles(text.as_py()) for text in part.column(2)]
                 # Another text may have the same document id.
                 same = [i for i, (s, digest) in enumerate(zip(sets, part.column(1).to_pylist())) if _digest(s) == digest]
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(same, pa.int64())), pa.array([len(sets[i]) for i in same], pa.int64()),
