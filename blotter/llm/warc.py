@@ -29,6 +29,8 @@ from blotter.sources.inputs import ensure_checkpoint_dir, fresh_dir, read_input
 # A task starts a new archive when one reaches this size.
 ARCHIVE_BYTES = 1 << 30
 LINES_PER_BLOCK = 3000
+# Archives are read by as many tasks as their index has blocks, up to this many.
+MAX_READERS = 20_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURE = "url_key string, page_id long, archive string, start long, size long"
@@ -227,7 +229,9 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
                                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     # Records are read archive by archive, front to back; a large one is shared by several tasks.
-    by_place = indexed_captures(directory, folder).repartitionByRange("archive", "start").sortWithinPartitions("archive", "start")
+    # Captures are tiny beside their records, so their own size must not decide how many tasks there are.
+    readers = min(max(directory.count(), 1), MAX_READERS)
+    by_place = indexed_captures(directory, folder).repartitionByRange(readers, "archive", "start").sortWithinPartitions("archive", "start")
     return by_place.mapInArrow(read, RECORD)
 
 
