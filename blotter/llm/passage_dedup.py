@@ -125,16 +125,18 @@ def _suffixes(words: np.ndarray, repeats: Bits) -> tuple[np.ndarray, np.ndarray,
     """Runs of suffixes whose windows may repeat: their starts, lengths, and the slots of their prefixes."""
     codes = window_codes(words, GRAM)
     low = _smallest(codes)
-    at = np.flatnonzero(repeats.has(low))
-    if not len(at):
-        return at, at, np.zeros((len(PREFIXES), 0), np.int64)
-    edges = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (low[at[1:]] != low[at[:-1]])]))
-    first = at[edges]
-    # All windows of a run have the same smallest k-gram; the prefix is read from there.
+    if not len(low):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((len(PREFIXES), 0), np.int64)
+    # All windows of a run have the same smallest k-gram, which is looked up once.
+    edges = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+    hit = repeats.has(low[edges])
+    first, many = edges[hit], np.diff(np.append(edges, len(low)))[hit]
+    # The prefix is read from the place of that k-gram.
     near = codes[first[:, None] + np.arange(WINDOW - GRAM + 1)]
     anchor = first + (near == low[first][:, None]).argmax(axis=1)
-    slots = np.stack([window_codes(words, n)[anchor] & np.uint64(PREFIX_SLOTS - 1) for n in PREFIXES]).astype(np.int64)
-    return first, np.diff(np.append(edges, len(at))), slots
+    longest = PREFIXES[-1]
+    heads = words[anchor[:, None] + np.arange(longest)].ravel()
+    return first, many, np.stack([window_codes(heads, n)[::longest] & np.uint64(PREFIX_SLOTS - 1) for n in PREFIXES]).astype(np.int64)
 
 
 def deep_nodes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
