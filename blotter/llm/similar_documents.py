@@ -3,8 +3,9 @@
 Most documents have no near-duplicate. Comparing a fixed share of all shingles
 shows which ones have too many of their own to be similar to anything. The sets
 of the others, equal ones united, are ordered from rare to common shingles;
-similar sets share one of their first, which gathers them into clusters. Within
-a cluster, a prefix tree finds the similar sets.
+similar sets share one of their first. In a large corpus unrelated sets meet there
+as well, so those that sketches prove to be far apart are not gathered into one
+cluster. Within a cluster, a prefix tree finds the similar sets.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ NOTES = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(),
 MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 22
 # Shingles that one prefix tree may hold; larger clusters are joined in blocks.
 TREE_SHINGLES = 1_500_000
+# The fewest bits of a set's sketch.
+MIN_WIDTH = 512
+# Sets compared with all others that share an element, before the rest is taken for one cluster.
+MAX_PIVOTS = 256
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -135,27 +140,85 @@ def _sets(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``component``: sets that share an element among the first of their order."""
+    """``id`` and ``component``: sets that share an element among the first of their order, unless they are far apart."""
     total = sets.agg(F.sum("n")).first()[0] or 0
     slots = power_of_two(total, MIN_SLOTS, MAX_SLOTS)
     counts = rough_counts(sets.select("codes"), lambda batch: np.concatenate([np.zeros(0, np.uint64), *_binary_sets(batch, "codes")]), slots)
 
     def first_elements(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            ids, found = [], []
+            ids, widths, found = [], [], []
             for key, codes in zip(batch.column("id").to_pylist(), _binary_sets(batch, "codes")):
                 common = counts[(codes & np.uint64(slots - 1)).astype(np.int64)]
                 # Similar sets meet within the first elements, as many as they may differ in and one more.
                 n = len(codes) - -(-percent * len(codes) // 100) + 1
                 first = np.lexsort((codes, common))[:n]
                 first = codes[first[common[first] > 1]]  # others occur in no other set
-                found.append(first)
-                ids += [key] * len(first)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64())], ["id", "code"])
+                for width in _widths(len(codes), percent):
+                    found.append(first)
+                    ids += [key] * len(first)
+                    widths += [width] * len(first)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(widths, pa.int64()), pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64())], ["id", "width", "code"])
 
-    first = sets.select("id", "codes").mapInArrow(first_elements, "id long, code long")
-    hubs = first.groupBy("code").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    return connected_components(first.join(hubs, "code").where("id > hub").select("id", "hub").distinct())
+    first = sets.select("id", "codes").mapInArrow(first_elements, "id long, width long, code long")
+    # Copies share many elements. Of elements that the same sets share, one is enough.
+    mark = F.sum(F.shiftright(F.xxhash64("id"), 24))
+    shared = first.groupBy("code", "width").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("many"), mark.alias("mark")).where("low < high")
+    shared = shared.groupBy("low", "high", "many", "mark", "width").agg(F.min("code").alias("code")).select("code", "width")
+    buckets = max(MIN_BUCKETS, total // TREE_SHINGLES)
+    members = first.join(shared, ["code", "width"]).join(_sketches(sets, percent), ["id", "width"]).withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(buckets)))
+    return connected_components(members.groupBy("bucket", "width").applyInArrow(lambda rows: _near_pairs(rows, percent), "a long, b long").distinct())
+
+
+def _widths(size: int, percent: int) -> list[int]:
+    """Bits for sketches of a set, over twice its size; similar sets have a width in common."""
+    return sorted({max(MIN_WIDTH, 2 << n.bit_length()) for n in (size, size * 100 // percent)})
+
+
+def _sketches(sets: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``n`` and sketches: for each of ``width`` bits, whether an odd number of the set's codes fall on it.
+
+    Sketches of two sets differ in at most as many bits as the sets in elements.
+    """
+
+    def sketch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = [(key, len(codes), width, np.packbits(np.bincount((codes >> np.uint64(20)).astype(np.int64) % width, minlength=width) % 2 == 1).tobytes())
+                     for key, codes in zip(batch.column("id").to_pylist(), _binary_sets(batch, "codes")) for width in _widths(len(codes), percent)]
+            yield pa.RecordBatch.from_pylist([dict(zip(("id", "n", "width", "sketch"), x)) for x in found], pa.schema({"id": pa.int64(), "n": pa.int64(), "width": pa.int64(), "sketch": pa.binary()}))
+
+    return sets.select("id", "codes").mapInArrow(sketch, "id long, n long, width long, sketch binary")
+
+
+def _near_pairs(rows: pa.Table, percent: int) -> pa.Table:
+    """Pairs that connect all sets which share a code and may be similar.
+
+    In each round the first set left of every code is compared with the others.
+    Sets so near to it that all sets similar to them were paired with it as well
+    are done; the others stay for the next round.
+    """
+    ids, sizes, code = (rows[c].to_numpy() for c in ("id", "n", "code"))
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    # A set of n elements differs from similar ones in at most this many.
+    radius = sizes * (100 - percent) / percent
+    left, found = np.lexsort((ids, code)), []
+    for turn in range(MAX_PIVOTS + 1):
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(code[left]) != 0]))
+        many = np.diff(starts, append=len(left))
+        left, pivot = left[np.repeat(many > 1, many)], np.repeat(left[starts], many)[np.repeat(many > 1, many)]
+        if not len(left):
+            break
+        # Sets also differ in at least as many elements as their sizes do.
+        apart = np.concatenate([np.bitwise_count(sketches[left[i:i + SLICE]] ^ sketches[pivot[i:i + SLICE]]).sum(axis=1, dtype=np.int64) for i in range(0, len(left), SLICE)])
+        apart = np.maximum(apart, np.abs(sizes[left] - sizes[pivot]))
+        reach = 2 * radius[pivot] if turn < MAX_PIVOTS else np.inf
+        near = (apart <= reach) & (left != pivot)
+        found.append(np.stack([ids[pivot[near]], ids[left[near]]]))
+        left = left[(apart + radius[left] > reach) & (left != pivot)]
+        if not len(left):
+            break
+    a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 from blotter.llm.set_trie import SetTrie
-from blotter.llm.similar_documents import one_of_each, similar_groups
+from blotter.llm.similar_documents import _clusters, one_of_each, similar_groups
 from blotter.operators.graph import connected_components
 from tests.llm.corpus import LOWER, WORDS, frame, odd_texts
 
@@ -50,3 +50,13 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected_components(links).collect()}
     assert got == {**dict.fromkeys(range(201), 0), 500: 500, 501: 500}
+
+
+def test_unrelated_sets_that_share_an_element_are_not_one_cluster(spark):
+    rng = np.random.default_rng(2)
+    sets = [rng.integers(1000, 2**64, rng.integers(30, 900), np.uint64) for _ in range(40)]
+    sets += [np.concatenate([s[:-(len(s) // 15)], rng.integers(1000, 2**64, len(s) // 15, np.uint64)]) for s in sets]
+    for i in range(39):
+        sets[i][-1] = sets[i + 1][-2] = i  # a chain through all sets but the copies
+    rows = spark.createDataFrame([(i, len(s), bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)], "id long, n long, codes binary").repartition(3)
+    assert {r["id"]: r["component"] for r in _clusters(rows, 80).collect()} == {i: i % 40 for i in range(80)}
