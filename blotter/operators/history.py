@@ -7,10 +7,11 @@ report number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions.convert import to_integer, to_timestamp
 
@@ -34,19 +35,25 @@ def page_boundary_repeats(raw: DataFrame) -> DataFrame:
 def repeated_landings(raw: DataFrame) -> DataFrame:
     """Rows landed more than once, equal in every column (NULL equal to NULL).
 
-    Candidates are found first by a 64-bit hash of the whole row, which
-    shuffles one long per row (combined map-side) instead of the row itself;
-    only rows whose hash occurs twice are then grouped exactly, so hash
-    collisions cost work, never correctness.
+    Rows are compared by the SHA-256 of all their values, so that only the
+    digest and the returned columns are shuffled, however wide the rows are.
     """
-    columns = raw.columns
-    hashed = raw.withColumn("_h", F.xxhash64(*columns))
-    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    counts = candidates.groupBy(*columns).agg(F.count("*").alias("copies"))
-    return counts.where(F.col("copies") > 1).select(
-        KEY, "run_id", "page_offset", "fetched_at", F.col("copies").cast("int").alias("copies")
-    )
+    shown = (KEY, "run_id", "page_offset", "fetched_at")
+    digest = F.unhex(F.sha2(F.concat(*_spelled_out(raw.schema)), 256))
+    counts = raw.groupBy(*shown, digest.alias("_digest")).agg(F.count("*").cast("int").alias("copies"))
+    return counts.where(F.col("copies") > 1).select(*shown, "copies")
+
+
+def _spelled_out(schema: T.StructType, parent: str = "") -> Iterator[Column]:
+    """Each value as text after its length, or a dash for NULL: joined, they differ wherever two rows do."""
+    for field in schema.fields:
+        name = f"{parent}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            yield F.when(F.col(name).isNull(), "-").otherwise("+")
+            yield from _spelled_out(field.dataType, f"{name}.")
+        else:
+            text = F.col(name).cast("string")
+            yield F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
 def late_arrivals(raw: DataFrame, session_time_zone: str = "UTC", late_seconds: int = LATE_SECONDS) -> DataFrame:

@@ -146,3 +146,14 @@ def test_a_small_merge_writes_little_more_than_itself(spark):
     assert not table_exists(spark, f"{table}{CHANGES_SUFFIX}")
     folded = {r[0]: (r["address"], r["versions"]) for r in current_table(spark, table).collect()}
     assert folded == {r: (address, runs + (r < 60)) for r, (address, runs) in known.items()}
+
+
+def test_repeated_landings_differ_in_any_value_and_shuffle_no_whole_rows(spark):
+    from blotter.operators.history import repeated_landings
+
+    rows = [("1", 1, 0, 5, "a", None, ("x", "y")), ("1", 1, 0, 5, None, "a", ("x", "y")), ("1", 1, 0, 5, "a", "", ("x", "y")), ("1", 1, 0, 5, "a", None, None),
+            ("1", 1, 0, 5, "a", None, (None, None)), ("1", 1, 0, 5, "a", None, ("xy", "")), (None, 1, 0, 5, None, None, None), (None, 1, 0, 5, None, None, None)]
+    raw = spark.createDataFrame([*rows, rows[0], rows[0]], "incident_report_number string, run_id long, page_offset long, fetched_at long, a string, b string, location struct<p: string, q: string>")
+    found = repeated_landings(raw)
+    assert sorted(map(tuple, found.collect()), key=str) == [("1", 1, 0, 5, 3), (None, 1, 0, 5, 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
