@@ -65,13 +65,13 @@ def merge_into_current(updates: DataFrame, table: str = CURRENT_TABLE, database:
     incoming, changes = merge_versions(updates.select(*STORED_COLUMNS)), f"{table}{CHANGES_SUFFIX}"
     if not table_exists(spark, table, database):
         drop_table(spark, changes, database)
-        create_table(_with_range(incoming, range_width).hint("rebalance"), table, database, [RANGE_COLUMN])
+        create_table(_with_range(incoming, range_width), table, database, [RANGE_COLUMN])
         return current_table(spark, table, database)
     finish_merge(spark, table, database)
     if table_exists(spark, changes, database):
-        incoming.hint("rebalance").write.insertInto(qualified(changes, database))
+        incoming.write.insertInto(qualified(changes, database))
     else:
-        create_table(incoming.hint("rebalance"), changes, database)
+        create_table(incoming, changes, database)
     if scan_table(spark, changes, database).count() > fold_share * scan_table(spark, table, database).count():
         fold_changes(spark, table, database, range_width)
     return current_table(spark, table, database)
@@ -85,7 +85,7 @@ def fold_changes(spark: SparkSession, table: str = CURRENT_TABLE, database: str
     touched = [r[0] for r in _with_range(incoming, range_width).select(RANGE_COLUMN).distinct().collect()]
     stored = scan_table(spark, table, database).where(F.col(RANGE_COLUMN).isin(touched)).select(*STORED_COLUMNS)
     merged = _with_range(merge_versions(stored.unionByName(incoming)), range_width)
-    create_table(merged.select(*STORED_COLUMNS, RANGE_COLUMN).hint("rebalance"), f"{table}{MERGE_SUFFIX}", database)
+    create_table(merged.select(*STORED_COLUMNS, RANGE_COLUMN), f"{table}{MERGE_SUFFIX}", database)
     finish_merge(spark, table, database)
     # Had this been stopped before, the changes would only be merged once more.
     drop_table(spark, changes, database)
