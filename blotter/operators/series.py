@@ -41,7 +41,7 @@ def crime_series(current: DataFrame, max_feet: int = 1000, max_days: int = 14) -
     incidents = current.select(
         "incident_report_number", "ucr_code", x.alias("x"), y.alias("y"), t.alias("t"),
         whole_steps(x, side).alias("cx"), whole_steps(y, side).alias("cy"), whole_steps(t, span).alias("ct"),
-    ).dropna()
+    ).dropna().checkpoint()
     places = incidents.groupBy(*CELL, "x", "y").agg(
         F.min("t").alias("first"), F.max("t").alias("last"), F.min("incident_report_number").alias("report"), F.count("*").alias("n")).checkpoint()
     # A cell is named by its smallest report number.
@@ -60,11 +60,12 @@ def crime_series(current: DataFrame, max_feet: int = 1000, max_days: int = 14) -
         return near & ((step["dt"] == 0) | ((F.col("ct") + 1) * span - F.col("last") <= limit))
 
     named = places.join(cells.drop("n"), [*CELL])
-    looking = named.select("*", F.explode(F.filter(around, may_link)).alias("step")).select(
+    looking = named.select("*", F.explode(around).alias("step")).where(may_link(F.col("step"))).select(
         "ucr_code", (F.col("cx") + F.col("step.dx")).alias("cx"), (F.col("cy") + F.col("step.dy")).alias("cy"), (F.col("ct") + F.col("step.dt")).alias("ct"),
         F.col("x").alias("x1"), F.col("y").alias("y1"), F.col("last").alias("last1"), F.col("cell").alias("cell1"))
     linked = ((F.col("x") - F.col("x1")) ** 2 + (F.col("y") - F.col("y1")) ** 2 <= max_feet**2) & (F.col("first") - F.col("last1") <= limit)
-    links = looking.join(named, [*CELL]).where(linked).select("cell1", "cell").distinct()
+    # Far more places look around than there are: only the latter are kept in memory, and neither side is sorted.
+    links = looking.join(named.hint("shuffle_hash"), [*CELL]).where(linked).select("cell1", "cell").distinct()
 
     # Components take the smallest cell name, which is the smallest report number.
     joined = connected_components(links)

@@ -157,3 +157,16 @@ def test_repeated_landings_differ_in_any_value_and_shuffle_no_whole_rows(spark):
     found = repeated_landings(raw)
     assert sorted(map(tuple, found.collect()), key=str) == [("1", 1, 0, 5, 3), (None, 1, 0, 5, 2)]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_crime_series_reads_each_incident_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def code(i):
+        read.add(1)
+        return i % 2
+
+    found = spark.range(40).select(F.col("id").alias("incident_report_number"), F.udf(code, "int").asNondeterministic()("id").alias("ucr_code"), F.lit(5).alias("x_coordinate"),
+                                   F.lit(5).alias("y_coordinate"), F.lit(T0).alias("occ_date_time"))
+    assert {tuple(r)[1:] for r in crime_series(found).collect()} == {(0, 0, 20), (1, 1, 20)}
+    assert read.value == 40
