@@ -90,13 +90,18 @@ def stream_latest_state(spark: SparkSession, landing_dir: str, checkpoint_dir: s
 def _replace_days(updated: DataFrame, table: str, value: str, database: str | None) -> None:
     """Write updated day totals (absolute values) over the stored ones."""
     spark = updated.sparkSession
-    rows = updated.select("rep_date", F.col(value).cast("bigint").alias(value))
+    # Kept, as the state behind the totals would otherwise be worked through for each use.
+    rows = new = updated.select("rep_date", F.col(value).cast("bigint").alias(value)).persist()
     if table_exists(spark, table, database):
         stored = scan_table(spark, table, database)
-        kept = stored.join(rows, stored["rep_date"].eqNullSafe(rows["rep_date"]), "left_anti")
-        rows = kept.select("rep_date", value).unionByName(rows)
-    with StagedWrite(spark, database) as staged:
-        staged.stage(table, rows.coalesce(1))
+        kept = stored.join(new, stored["rep_date"].eqNullSafe(new["rep_date"]), "left_anti")
+        rows = kept.select("rep_date", value).unionByName(new)
+    try:
+        with StagedWrite(spark, database) as staged:
+            # A shuffle gathers the few totals; coalescing would put all state into one task.
+            staged.stage(table, rows.repartition(1))
+    finally:
+        new.unpersist()
 
 
 def stream_daily_report_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str,

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from blotter.operators.conform import type_records
@@ -71,3 +72,12 @@ def test_daily_counts(spark, scratch, landed):
     want = typed.groupBy("rep_date").agg(F.count("*").alias("rows"),
                                          F.count_distinct("incident_report_number").alias("reports"))
     assert multiset(out) == multiset(want)
+
+
+def test_day_totals_are_worked_out_in_tasks_of_their_own(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "long").asNondeterministic()
+    days = spark.range(0, 4, 1, 4).select(F.date_from_unix_date(F.col("id").cast("int")).alias("rep_date"), task("id").alias("rows"))
+    table = f"days_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        jobs._replace_days(days, table, "rows", None)
+        assert sorted(r["rows"] for r in spark.table(table).collect()) == [0, 1, 2, 3]
