@@ -1,11 +1,13 @@
 import datetime as dt
 import hashlib
 import os
+import time
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from blotter.sources.json_pages import land_raw_pages, quarantine_bad_pages, scan_json_pages
+from blotter.sources.json_pages import is_empty_page, land_raw_pages, quarantine_bad_pages, scan_json_pages
 
 T0 = dt.datetime(2025, 1, 5, 6, 0, tzinfo=dt.timezone.utc)
 # Made-up page bodies for the test: compact, pretty-printed, empty and truncated.
@@ -133,3 +135,12 @@ def test_refresh_from_files_takes_both_or_neither(spark, scratch):
     with pytest.raises(Exception):
         loads.refresh_from_files(spark, f"{base}/pages", f"{base}/bad.csv")
     assert spark.table("bronze_incidents").count() == spark.table("bronze_offense_codes").count() == 1
+
+
+def test_a_page_with_much_white_space_is_told_from_an_empty_one_at_once(spark):
+    gap = " " * 300_000
+    bodies = {f"[{gap}1]": False, f"{gap}[]{gap}": True, EMPTY: True, "[]": True, "[ ]": False, "": False, GOOD: False, "[][]": False}
+    begun = time.monotonic()
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_empty_page(F.col("body"))).collect()
+    assert dict(map(tuple, got)) == bodies
+    assert time.monotonic() - begun < 20
