@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blotter.llm.set_trie import SetTrie
 from blotter.llm.sketches import power_of_two, rough_counts
 from blotter.llm.words import LOWER_CASE, mixed, window_codes, word_codes
-from blotter.operators.enrich import broadcast_if_small
+from blotter.operators.enrich import broadcast_if_small, join_on_id
 from blotter.operators.graph import connected_components
 from blotter.sources.inputs import ensure_checkpoint_dir, read_input
 
@@ -135,8 +135,9 @@ def _sets(texts: DataFrame, candidates: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(same, pa.int64())), pa.array([len(sets[i]) for i in same], pa.int64()),
                                                   pa.array([sets[i].tobytes() for i in same], pa.binary())], ["id", "n", "codes"])
 
-    wanted = broadcast_if_small(candidates.select("id", "digest"), BROADCAST_ROWS)
-    return texts.join(wanted, F.col("doc_id") == F.col("id")).select("id", "digest", "text").mapInArrow(read, "id long, n long, codes binary")
+    # Most texts are no candidates, and stay where they are.
+    wanted = join_on_id(texts.select(F.col("doc_id").alias("id"), "text"), candidates.select("id", "digest"), BROADCAST_ROWS)
+    return wanted.select("id", "digest", "text").mapInArrow(read, "id long, n long, codes binary")
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
@@ -249,8 +250,8 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     # Sets travel once, to their tasks: where each one goes is settled on rows without them.
-    places = broadcast_if_small(split.select(task.alias("task"), "component", "id").checkpoint())
-    return sets.select("id", "codes").join(places, "id").select("task", "component", "id", "codes").groupBy("task").applyInArrow(lambda rows: join(rows.drop_columns(["task"])), "a long, b long")
+    places = split.select(task.alias("task"), "component", "id").checkpoint()
+    return join_on_id(sets.select("id", "codes"), places).select("task", "component", "id", "codes").groupBy("task").applyInArrow(lambda rows: join(rows.drop_columns(["task"])), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

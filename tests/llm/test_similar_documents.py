@@ -2,8 +2,10 @@ import itertools
 import random
 
 import numpy as np
+from blotter.llm import similar_documents
 from blotter.llm.set_trie import SetTrie
 from blotter.llm.similar_documents import _clusters, one_of_each, similar_groups
+from blotter.operators import enrich
 from blotter.operators.graph import connected_components
 from tests.llm.corpus import LOWER, WORDS, frame, odd_texts
 
@@ -31,6 +33,18 @@ def test_groups_match_brute_force(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_only_candidate_texts_are_shuffled(spark, monkeypatch):
+    filtered = []
+    likely = enrich.likely_among
+    monkeypatch.setattr(similar_documents, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(enrich, "likely_among", lambda df, ids, key: filtered.append(likely(df, ids, key)) or filtered[-1])
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(300)]
+    docs = frame(spark, [*texts, *[f"{t} more" for t in texts[:10]]])
+    got = {r["doc_id"]: r["component_id"] for r in similar_groups(docs).collect()}
+    assert got == {**{i: i for i in range(300)}, **{300 + i: i for i in range(10)}}
+    assert 20 <= filtered[0].count() < 60
+
+
 def test_tree_links_connect_what_similarity_connects():
     rng = random.Random(5)
     for _ in range(30):

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from blotter.operators.current import latest_versions
-from blotter.operators.enrich import lookup_left_join, newest_first, top_newest
+from blotter.operators.enrich import join_on_id, likely_among, lookup_left_join, newest_first, top_newest
 from blotter.operators.upsert import merge_into_current
 from blotter.plans import loads
 from blotter.schema import LANDED_RECORD_SCHEMA
@@ -106,3 +106,15 @@ def test_refresh_keeps_both_tables_when_a_load_fails(spark, data_root, scratch):
     assert raised
     assert spark.table("bronze_incidents").count() == before_incidents
     assert spark.table("bronze_offense_codes").count() == before_codes
+
+
+def test_rows_without_a_match_are_left_out_before_a_join_on_many_ids(spark):
+    rows = spark.range(-20_000, 20_000).select("id", F.col("id").cast("string").alias("text")).unionByName(spark.createDataFrame([(None, "none")], "id long, text string"))
+    ids = spark.range(-20_000, 20_000, 10).select("id", (F.col("id") * 2).alias("double")).unionByName(spark.createDataFrame([(0, 5), (None, 6)], "id long, double long"))
+    near = likely_among(rows, ids)
+    assert near.columns == ["id", "text"]
+    assert near.where("id % 10 = 0").count() == 4_000 and near.count() < 8_000
+    for most in (0, 100_000):
+        got = join_on_id(rows, ids, most)
+        want = rows.join(ids, "id")
+        assert got.columns == want.columns and got.count() == 4_001 and got.exceptAll(want).count() == 0
