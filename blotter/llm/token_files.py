@@ -35,8 +35,8 @@ END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Encoded pieces of text that a worker process remembers.
 CACHE_ENTRIES = 350_000
-# Pieces that are encoded at once.
-ENCODED_AT_ONCE = 10_000
+# Pieces that are encoded at once, and words that are encoded as one text.
+ENCODED_AT_ONCE, WORDS_IN_TEXT = 10_000, 500
 
 # The tokenizer starts a new word at a single space between other characters,
 # so text can be cut there and each piece encoded on its own.
@@ -66,6 +66,10 @@ class PieceEncoder:
         # A special token's name in a text gives that token.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cuts_words = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.pre_tokenizer.use_regex
+        vocabulary = self.tokenizer.get_vocab()
+        # Ids that start with a space, which byte-level tokenizers write as this letter.
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -79,17 +83,33 @@ class PieceEncoder:
         words = CUT.split(text)
         return [words[0], *[f" {w}" for w in words[1:]]]
 
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and how many each has, encoded one by one."""
+        found = [e.ids for i in range(0, len(texts), ENCODED_AT_ONCE)
+                 for e in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), self.id_type), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with a space before them, which take less time as running text."""
+        texts = ["".join(words[i:i + WORDS_IN_TEXT]) for i in range(0, len(words), WORDS_IN_TEXT)]
+        if not any(s in text for text in texts for s in self.special):
+            ids, _ = self._ids(texts)
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) == len(words):
+                return ids, np.diff(starts, append=len(ids))
+        return self._ids(words)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
         cut = [self._cut(text) for text in texts]
         if len(self.number) > CACHE_ENTRIES:
             self._forget()
-        if new := list(set().union(*cut).difference(self.number)):
-            found = [e.ids for i in range(0, len(new), ENCODED_AT_ONCE)
-                     for e in self.tokenizer.encode_batch_fast(new[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.id_type)])
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
+        if new := set().union(*cut).difference(self.number):
+            words = [piece for piece in new if self.cuts_words and piece[:1] == " " and piece[1:].isalpha()]
+            others = list(new.difference(words))
+            self.number.update(zip(chain(words, others), range(len(self.sizes), len(self.sizes) + len(new))))
+            (ids, sizes), (more, many) = self._word_ids(words), self._ids(others)
+            self.ids, self.sizes = np.concatenate([self.ids, ids, more]), np.concatenate([self.sizes, sizes, many])
         ends = np.cumsum([0, *map(len, cut)])
         number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, ends[-1])
         sizes = self.sizes[number]

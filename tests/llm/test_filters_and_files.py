@@ -66,6 +66,27 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r["score"] < 1e-6 for r in toxicity.score(docs, *toxicity.fit(docs, labels.limit(0))).collect()} == {True}
 
 
+def test_new_words_are_encoded_as_running_text():
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    whole = encoder.tokenizer
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdeéßĠ", k=9)) for _ in range(50)) for _ in range(40)]
+    texts += ["", " ", "Привет мир 中文 字 कि नमस्ते e\u0301 \u0301a", "it's  two\n lines, 12 x3", *[f"say {s} twice" for s in encoder.special]]
+    encoder.tokenizer = Counting(whole)
+    ids, many = encoder.encode(texts)
+    want = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert many.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+    assert encoder.tokenizer.texts < 200  # of over 2,000 different pieces
+
+
 def test_token_files_hold_every_text(spark):
     from tokenizers import Tokenizer
 
